@@ -204,3 +204,10 @@ SELECT query_id, (i - 1)::INTEGER AS edge_no, edges[i].sources AS sources, edges
        edges[i].edgeType AS edge_type
 FROM (SELECT query_id, edges, unnest(range(1, len(edges) + 1)) AS i FROM one)
 """
+
+LINEAGE_GRAPH_EDGES_SQL = LINEAGE_SQL_PREFIX + """
+SELECT DISTINCT * FROM (
+  SELECT 'contains' AS kind, tbl AS src, db AS dst, NULL::VARCHAR AS edge_type FROM cols
+  UNION ALL SELECT 'contains', name, tbl, NULL FROM cols
+  UNION ALL SELECT 'flows', source, target, edge_type FROM ce)
+"""

@@ -15,3 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly the table's file, usable as a streaming file-source path.
+
+    A streaming file source needs a folder or a pattern rather than a single
+    file; ``[t]`` matches the final ``t`` literally.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")

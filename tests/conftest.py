@@ -61,7 +61,7 @@ def _norm_value(v):
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, datetime.date):
-        return v.isoformat()
+        return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
     return v
 
 
