@@ -17,7 +17,7 @@ from kestrel.functions.numbers import floor_div
 from kestrel.operators.ordering import BUCKET, Running, order_buckets, running
 
 
-def _seconds(duration: str | int) -> int:
+def seconds(duration: str | int) -> int:
     if isinstance(duration, int):
         return duration
     amount, unit = duration.split()
@@ -47,7 +47,7 @@ def window_counts_with_last(events: DataFrame, time_col: str, size: str, label:
 
 def window_bounds(time_col: str, size: str):
     """Epoch-aligned tumbling window start and end of each row, as columns."""
-    size_us = _seconds(size) * 1_000_000
+    size_us = seconds(size) * 1_000_000
     us = F.unix_micros(F.col(time_col))
     start = us - F.pmod(us, F.lit(size_us))
     return F.timestamp_micros(start), F.timestamp_micros(start + size_us)
@@ -68,7 +68,7 @@ def sessions(events: DataFrame, keys: Sequence[str], time_col: str, gap: str,
     key and range) are merged in a second, small pass.
     """
     keys = list(keys)
-    gap_us = _seconds(gap) * 1_000_000
+    gap_us = seconds(gap) * 1_000_000
     t = F.unix_micros(F.col(time_col))
     part = keys + [BUCKET]
     b = order_buckets(events.select(*keys, time_col, *tiebreak), [time_col, *tiebreak], num_buckets)
@@ -118,7 +118,7 @@ def arrival_watermarks(events: DataFrame, order_cols: Sequence[str], time_col: s
 
     Null for the first row. Arrival order is ``order_cols`` (unique).
     """
-    delay_us = _seconds(delay) * 1_000_000
+    delay_us = seconds(delay) * 1_000_000
     ranked = running(events.withColumn("_t", F.unix_micros(F.col(time_col))), [], order_cols,
                      [Running("_seen", "max", F.col("_t"), inclusive=False)], num_buckets)
     return ranked.withColumn("watermark", F.timestamp_micros(F.col("_seen") - delay_us)).drop("_t", "_seen")

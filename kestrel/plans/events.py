@@ -63,6 +63,12 @@ def event_time_tumbling_counts_batch(spark: SparkSession, data_dir: str) -> Data
     return tw.window_counts(kept, ["database"], "event_time", SIZE)
 
 
+def tumbling_counts_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event per database per 10 s event-time window, however late it arrived."""
+    events = ev.usable_events(_messages(spark, data_dir))
+    return tw.window_counts(events, ["database"], "event_time", SIZE)
+
+
 def event_time_tumbling_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unkeyed 10 s event-time windows, naming the database of the last arrival."""
     events = ev.usable_events(_messages(spark, data_dir))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.events import check_messages
+from kestrel.operators.time_windows import seconds, window_bounds
 from kestrel.streaming.topic import MESSAGE_SCHEMA, file_topic
 
 MARKER_PARTITION = -1
@@ -31,15 +32,27 @@ MARKER_TS_MS = 253402214400000
 
 
 def window_counts(messages: DataFrame, size: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
-    """Append-mode counts per database per event-time window of a message stream."""
+    """Append-mode counts per database per event-time window of a message stream.
+
+    The watermark is kept on each row's window end, ``size + delay`` behind
+    the greatest window end seen. A window ``[s, e)`` closes when ``e`` is at
+    or before the watermark; as window ends are multiples of the size, that
+    is exactly when ``e <= (greatest event time) - delay``, the rule of an
+    event-time watermark ``delay`` behind the events. Keying the watermark on
+    the window end lets redelivered copies be dropped with bounded state
+    (keys are forgotten once their window closes) without dropping any row
+    whose window is still open.
+    """
     events = check_messages(messages).filter(
         F.col("is_object") & F.col("database").isNotNull() & F.col("ts_ms").isNotNull())
-    marked = events.withWatermark("event_time", delay)
-    once = marked.dropDuplicatesWithinWatermark(["partition", "offset"]) \
+    _, end = window_bounds("event_time", size)
+    lag = seconds(size) + seconds(delay)
+    marked = events.withColumn("window_end", end).withWatermark("window_end", f"{lag} seconds")
+    once = marked.dropDuplicates(["partition", "offset", "window_end"]) \
         .filter(F.col("partition") != MARKER_PARTITION)
-    counts = once.groupBy("database", F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("database", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "n")
+    counts = once.groupBy("database", "window_end").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("database", (F.col("window_end") - F.expr(f"INTERVAL {seconds(size)} SECONDS"))
+                         .alias("window_start"), "window_end", "n")
 
 
 class WindowCountJob:
