@@ -35,9 +35,10 @@ def check_messages(messages: DataFrame, *keep: str) -> DataFrame:
     timestamp) and ``reason`` (null for a usable event, else why not).
     Only the message key, ``arrival_ts`` and the ``keep`` columns are carried.
     """
-    parsed = messages.select(*MESSAGE_KEY, "arrival_ts", *keep,
-                             is_object_text("value").alias("_obj"),
-                             parse_variant("value").alias("_v"))
+    # The parse runs inside a generator: filters on the derived fields can be
+    # pushed down to it but not below it, so each document is parsed once.
+    parsed = messages.select(*MESSAGE_KEY, "arrival_ts", *keep, F.inline(F.array(F.struct(
+        is_object_text("value").alias("_obj"), parse_variant("value").alias("_v")))))
     checked = parsed.select(
         *MESSAGE_KEY, "arrival_ts", *keep,
         (F.col("_v").isNotNull() & F.col("_obj")).alias("is_object"),
@@ -52,12 +53,16 @@ def check_messages(messages: DataFrame, *keep: str) -> DataFrame:
 
 
 def usable_events(messages: DataFrame, *keep: str, need_ts: bool = True) -> DataFrame:
-    """Distinct messages that are JSON objects with a string database (and integral ts)."""
-    checked = check_messages(messages, *keep)
+    """Distinct messages that are JSON objects with a string database (and integral ts).
+
+    The validity filter is applied after the deduplication on purpose: the
+    aggregate stops the optimizer from pushing the filter below the parse,
+    where it would re-parse each document once per condition.
+    """
     ok: Column = F.col("is_object") & F.col("database").isNotNull()
     if need_ts:
         ok = ok & F.col("ts_ms").isNotNull()
-    return distinct_messages(checked.filter(ok))
+    return distinct_messages(check_messages(messages, *keep)).filter(ok)
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
@@ -69,8 +74,8 @@ def parse_events(messages: DataFrame) -> DataFrame:
 
 def quarantine_events(messages: DataFrame) -> DataFrame:
     """Every distinct message that cannot be used, with the first failed check."""
-    return distinct_messages(check_messages(messages).filter(F.col("reason").isNotNull())
-                             .select(*MESSAGE_KEY, "reason"))
+    checked = check_messages(messages).select(*MESSAGE_KEY, "reason")
+    return distinct_messages(checked).filter(F.col("reason").isNotNull())
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:

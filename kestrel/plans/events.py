@@ -121,8 +121,7 @@ def arrival_time_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def arrival_time_tumbling_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unkeyed 10 s arrival-time windows, naming the database of the last arrival (may be null)."""
-    checked = ev.check_messages(_messages(spark, data_dir)).filter("is_object")
-    events = ev.distinct_messages(checked)
+    events = ev.distinct_messages(ev.check_messages(_messages(spark, data_dir))).filter("is_object")
     return tw.window_counts_with_last(events, "arrival_ts", SIZE, "database", ev.ARRIVAL_ORDER)
 
 
@@ -149,8 +148,7 @@ def count_window_payload_concat(spark: SparkSession, data_dir: str) -> DataFrame
 
 def count_window_all_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 arrivals overall: the first raw payload, then the database names of the rest."""
-    checked = ev.check_messages(_messages(spark, data_dir), "value").filter("is_object")
-    events = ev.distinct_messages(checked)
+    events = ev.distinct_messages(ev.check_messages(_messages(spark, data_dir), "value")).filter("is_object")
     windows = cw.count_windows(events, [], ev.ARRIVAL_ORDER, 10)
     return cw.full_windows(windows, [], 10, cw.first_then_labels("value", "database", ev.ARRIVAL_ORDER)
                            .alias("text"))

@@ -13,7 +13,7 @@ from kestrel.functions.text import strict_int
 from kestrel.operators import sharding
 from kestrel.operators import words
 from kestrel.operators.aggregates import expand_json_array as expand_array
-from kestrel.operators.people import parse_people
+from kestrel.operators.people import parse_people, people_quarantine
 from kestrel.sources.tables import load
 
 NUMBER_ID = ["path", "line_no", "pos"]
@@ -51,6 +51,11 @@ def csv_people_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_people(_lines(spark, data_dir, ".csv")).filter("is_valid").drop("is_valid")
 
 
+def csv_people_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``.csv`` lines that are not exactly two non-empty space-separated fields."""
+    return people_quarantine(_lines(spark, data_dir, ".csv"))
+
+
 def shard_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two shards; numbers with equal ``x div 2`` share one."""
     nums = numbers(_lines(spark, data_dir, ".num"))
