@@ -1,8 +1,11 @@
 """JSON checks on top of Spark's VARIANT type.
 
-``try_parse_json`` parses a document once into a VARIANT (null when the text
-is not valid JSON); ``schema_of_variant`` on a field then tells a JSON string
-from a number, which a plain ``from_json`` into STRING cannot.
+Documents are parsed with an explicit schema whose fields are VARIANT
+(``from_json(text, "database VARIANT, ts VARIANT, ...")``): only the named
+fields are materialised, the rest of the document is skipped, and
+``schema_of_variant`` on a field then tells a JSON string from a number,
+which parsing into STRING cannot. A corrupt-record column marks text that is
+not a JSON object.
 """
 
 from __future__ import annotations
@@ -15,6 +18,36 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+CORRUPT = "_corrupt_record"
+
+
+def parse_fields(text, fields) -> Column:
+    """Parse a JSON object, keeping the named top-level ``fields`` as VARIANT values.
+
+    The result struct also holds ``_corrupt_record``: the raw text when it is
+    not a JSON object (malformed, truncated, an array or a scalar), else null.
+    """
+    schema = ", ".join([f"`{f}` VARIANT" for f in fields] + [f"{CORRUPT} STRING"])
+    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def kind(value) -> Column:
+    """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(..), DOUBLE, VOID (JSON null), ..."""
+    return F.schema_of_variant(_col(value))
+
+
+def as_string(value) -> Column:
+    """The value when it is a JSON string, else null."""
+    v = _col(value)
+    return F.when(kind(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def as_integral(value) -> Column:
+    """The value when it is an integral JSON number within 64 bits, else null."""
+    v = _col(value)
+    return F.when(kind(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
+
+
 def parse_variant(text) -> Column:
     """Parse JSON text into a VARIANT; invalid text gives null."""
     return F.try_parse_json(_col(text))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import integral_field, is_object_text, parse_variant, string_field
+from kestrel.functions.json import CORRUPT, as_integral, as_string, parse_fields
 
 MESSAGE_KEY = ["partition", "offset"]
 ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
@@ -38,12 +38,12 @@ def check_messages(messages: DataFrame, *keep: str) -> DataFrame:
     # The parse runs inside a generator: filters on the derived fields can be
     # pushed down to it but not below it, so each document is parsed once.
     parsed = messages.select(*MESSAGE_KEY, "arrival_ts", *keep, F.inline(F.array(F.struct(
-        is_object_text("value").alias("_obj"), parse_variant("value").alias("_v")))))
+        parse_fields("value", ["database", "ts"]).alias("_j")))))
     checked = parsed.select(
         *MESSAGE_KEY, "arrival_ts", *keep,
-        (F.col("_v").isNotNull() & F.col("_obj")).alias("is_object"),
-        string_field("_v", "$.database").alias("database"),
-        integral_field("_v", "$.ts").alias("ts_ms"))
+        F.col(f"_j.{CORRUPT}").isNull().alias("is_object"),
+        as_string("_j.database").alias("database"),
+        as_integral("_j.ts").alias("ts_ms"))
     return checked.select(
         "*",
         F.timestamp_millis("ts_ms").alias("event_time"),
