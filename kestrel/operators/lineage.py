@@ -14,6 +14,8 @@ the edge type (``PROJECTION`` or ``PREDICATE``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -166,29 +168,29 @@ def reachability(col_edges: DataFrame, starts: DataFrame | None = None, max_roun
     """Shortest path lengths by breadth-first search: ``start, reached, hops``.
 
     Each round joins the newest frontier to the edges and keeps only pairs not
-    seen before, so cycles end. ``starts`` (one column ``start``) limits the
-    start nodes; by default every node with an outgoing edge starts. Each
-    round's pairs are written to the shared checkpoint folder, which keeps
-    the plan short however deep the graph is.
+    seen in earlier rounds, so cycles end. ``starts`` (one column ``start``)
+    limits the start nodes; by default every node with an outgoing edge
+    starts. Each round's new pairs are written once to the shared checkpoint
+    folder; the result is the union of the rounds, which keeps every plan
+    short however deep the graph is.
     """
-    edges = col_edges.select("source", "target").distinct()
+    edges = cut_lineage(col_edges.select("source", "target").distinct())
     frontier = edges.select(F.col("source").alias("start"), F.col("target").alias("reached"),
                             F.lit(1).alias("hops"))
     if starts is not None:
         frontier = frontier.join(starts, "start", "left_semi")
-    frontier = cut_lineage(frontier)
-    known = frontier
+    rounds = [cut_lineage(frontier)]
     for _ in range(max_rounds):
-        step = (frontier.join(edges, frontier["reached"] == edges["source"])
+        known = reduce(DataFrame.unionByName, rounds).select("start", "reached")
+        step = (rounds[-1].join(edges, rounds[-1]["reached"] == edges["source"])
                 .select("start", F.col("target").alias("reached"), (F.col("hops") + 1).alias("hops"))
-                .join(known.select("start", "reached"), ["start", "reached"], "left_anti")
+                .join(known, ["start", "reached"], "left_anti")
                 .dropDuplicates(["start", "reached"]))
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        known = cut_lineage(known.unionByName(step))
-        frontier = step
-    return known
+        rounds.append(step)
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def downstream_impact(col_edges: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ def downstream_impact(col_edges: DataFrame) -> DataFrame:
 
 def upstream_roots(col_edges: DataFrame) -> DataFrame:
     """Every column with inputs and each root column (no inputs) it derives from."""
-    edges = col_edges.select("source", "target").distinct()
+    edges = cut_lineage(col_edges.select("source", "target").distinct())
     roots = edges.select(F.col("source").alias("start")).distinct() \
         .join(edges.select(F.col("target").alias("start")), "start", "left_anti")
     return reachability(edges, roots).select(F.col("reached").alias("column"), F.col("start").alias("root"),

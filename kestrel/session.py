@@ -13,7 +13,8 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
     """Return a session with the settings the jobs assume.
 
     Timestamps are handled in UTC, adaptive execution is on (partition
-    coalescing and skew-join splitting), and the web UI stays off.
+    coalescing and skew-join splitting), streaming state lives in RocksDB
+    (spills to disk, incremental checkpoints) and the web UI stays off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,7 +24,10 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

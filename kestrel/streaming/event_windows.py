@@ -94,8 +94,14 @@ class WindowCountJob:
         df.coalesce(1).write.mode("append").parquet(self.control)
 
     def finish(self) -> None:
-        """Close every open window: land end-of-input markers and drain."""
-        for _ in range(2):
+        """Close every open window: land an end-of-input marker and drain.
+
+        The marker's batch raises the watermark past every window; Spark then
+        runs a batch without data that emits the closed windows. When such
+        batches are switched off, a second marker plays that part.
+        """
+        no_data = self.spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+        for _ in range(1 if no_data.lower() == "true" else 2):
             self._land_marker()
             self.run_available()
 
