@@ -56,7 +56,7 @@ def event_time_tumbling_counts_batch(spark: SparkSession, data_dir: str) -> Data
     arrived (the greatest event time seen earlier, minus 10 s). This is the
     ideal result the streaming job approximates batch by batch.
     """
-    events = ev.usable_events(_messages(spark, data_dir))
+    events = ev.usable_events(_messages(spark, data_dir)).select(*ev.ARRIVAL_ORDER, "database", "event_time")
     marked = tw.arrival_watermarks(events, ev.ARRIVAL_ORDER, "event_time", DELAY)
     _, end = tw.window_bounds("event_time", SIZE)
     kept = marked.filter(F.col("watermark").isNull() | (end > F.col("watermark")))
@@ -94,7 +94,7 @@ def event_time_session_ordinals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cumulative_window_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per database and 10 s window, the global arrival number of its last-arrived event."""
-    events = ev.usable_events(_messages(spark, data_dir))
+    events = ev.usable_events(_messages(spark, data_dir)).select(*ev.ARRIVAL_ORDER, "database", "event_time")
     numbered = ordering.ordinal(events, ev.ARRIVAL_ORDER)
     start, end = tw.window_bounds("event_time", SIZE)
     return (numbered.groupBy("database", start.alias("window_start"), end.alias("window_end"))
@@ -103,7 +103,7 @@ def cumulative_window_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per database and 10 s window, events that arrived after the watermark closed it."""
-    events = ev.usable_events(_messages(spark, data_dir))
+    events = ev.usable_events(_messages(spark, data_dir)).select(*ev.ARRIVAL_ORDER, "database", "event_time")
     marked = tw.arrival_watermarks(events, ev.ARRIVAL_ORDER, "event_time", DELAY)
     start, end = tw.window_bounds("event_time", SIZE)
     late = (marked.select("database", start.alias("window_start"), end.alias("window_end"), "watermark")
@@ -140,7 +140,8 @@ def arrival_time_session_ordinals(spark: SparkSession, data_dir: str) -> DataFra
 
 def count_window_payload_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per database, every 10 arrivals: their raw payloads joined newest first."""
-    events = ev.usable_events(_messages(spark, data_dir), "value", need_ts=False)
+    events = ev.usable_events(_messages(spark, data_dir), "value", need_ts=False) \
+        .select(*ev.ARRIVAL_ORDER, "database", "value")
     windows = cw.count_windows(events, ["database"], ev.ARRIVAL_ORDER, 10)
     return cw.full_windows(windows, ["database"], 10, cw.concat_newest_first("value", ev.ARRIVAL_ORDER)
                            .alias("payloads"))
@@ -148,7 +149,8 @@ def count_window_payload_concat(spark: SparkSession, data_dir: str) -> DataFrame
 
 def count_window_all_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 arrivals overall: the first raw payload, then the database names of the rest."""
-    events = ev.distinct_messages(ev.check_messages(_messages(spark, data_dir), "value")).filter("is_object")
+    events = ev.distinct_messages(ev.check_messages(_messages(spark, data_dir), "value")).filter("is_object") \
+        .select(*ev.ARRIVAL_ORDER, "database", "value")
     windows = cw.count_windows(events, [], ev.ARRIVAL_ORDER, 10)
     return cw.full_windows(windows, [], 10, cw.first_then_labels("value", "database", ev.ARRIVAL_ORDER)
                            .alias("text"))
