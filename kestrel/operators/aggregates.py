@@ -50,8 +50,8 @@ def group_median(df: DataFrame, keys: Sequence[str], col: str, name: str = "medi
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordinal(vals, [*keys, "_v"], keys, name="_rank")
+    counts = ranked.groupBy(*keys).agg(F.max("_rank").alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.ceil((F.col("_n") + 1) / 2)
     middle = (ranked.join(counts, keys)

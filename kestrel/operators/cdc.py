@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import quote_regex, strict_int, trim_control
 from kestrel.operators.ordering import Running, ordinal, running
+from kestrel.session import cut_lineage
 
 SEP = "xxx"
 TABLE_COLUMNS = ["id", "valuess", "timess"]
@@ -87,6 +88,18 @@ def operations(table: DataFrame, lines: DataFrame) -> DataFrame:
     return ops.withColumn("seq", F.struct(*[F.col(c) for c in ORDER]))
 
 
+def _materialised(ops: DataFrame) -> DataFrame:
+    """The operations written once to the checkpoint folder.
+
+    The rules read the operations in several branches (aggregates and the
+    joins back to them); reading a checkpoint keeps the messages from being
+    read, deduplicated and split once per branch. The rows are not
+    repartitioned by id, so the aggregates still pre-aggregate per task and
+    an id with a very long history is not forced into one task.
+    """
+    return cut_lineage(ops.select("_src", *LINE_KEY, "op", "id", "valuess", "timess", "n_fields", "seq"))
+
+
 def _latest(cond: Column, value: str) -> Column:
     """The ``value`` of the latest row (by ``seq``) where ``cond`` holds."""
     return F.max(F.when(cond, F.struct(F.col("seq").alias("s"), F.col(value).alias("v"))))["v"]
@@ -106,7 +119,7 @@ def apply_strict(table: DataFrame, lines: DataFrame) -> DataFrame:
     after that insert set the fields they supply. Updates before it find the
     id absent.
     """
-    after = _after_last_delete(operations(table, lines))
+    after = _after_last_delete(_materialised(operations(table, lines)))
     anchor = after.groupBy("id").agg(F.min(F.when(F.col("op") == "I", F.col("seq"))).alias("_anchor"))
     live = (after.join(anchor, "id")
             .filter(F.col("_anchor").isNotNull() & (F.col("seq") >= F.col("_anchor"))
@@ -120,7 +133,7 @@ def apply_strict(table: DataFrame, lines: DataFrame) -> DataFrame:
 def apply_upsert(table: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply an ordered log with upsert rules: the last supplied value of each field
     since the id's last delete wins; an id whose last operation is a delete is gone."""
-    after = _after_last_delete(operations(table, lines)).filter(F.col("op").isin("I", "U"))
+    after = _after_last_delete(_materialised(operations(table, lines))).filter(F.col("op").isin("I", "U"))
     return after.groupBy("id").agg(
         _latest(F.col("n_fields") >= 2, "valuess").alias("valuess"),
         _latest(F.col("n_fields") >= 3, "timess").alias("timess"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import dictionary as dd
+from kestrel.session import cut_lineage
 from kestrel.sources.tables import load
 
 # Schema under which the data tables are catalogued, and the tables whose data exists.
@@ -65,7 +66,9 @@ def attach_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = profile_columns(spark, data_dir)
+    # The profile (one small row per column) is written once, so each data table
+    # is scanned once even though both the column stats and the row counts use it.
+    stats = cut_lineage(profile_columns(spark, data_dir))
     counts = stats.select(*dd.TABLE_KEY, "numrows").distinct()
     facts = dd.table_facts(load(spark, data_dir, "catalog_properties"), counts)
     cols = dd.attach_column_stats(list_catalog_columns(spark, data_dir), stats)

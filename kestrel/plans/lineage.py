@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import lineage as lg
+from kestrel.session import cut_lineage
 from kestrel.sources.tables import load
 
 
@@ -16,7 +17,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lg.graph_records(_records(spark, data_dir))
+    # Parsed once and written to the checkpoint folder: the graph jobs read the
+    # records in several branches (vertex names, edge ends, both edge sides).
+    return cut_lineage(lg.graph_records(_records(spark, data_dir)).select("log_offset", "vertices", "edges"))
 
 
 def lineage_records(spark: SparkSession, data_dir: str) -> DataFrame:
