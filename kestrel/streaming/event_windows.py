@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 import time
+from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,18 +57,38 @@ def window_counts(messages: DataFrame, size: str = "10 seconds", delay: str = "1
                          .alias("window_start"), "window_end", "n")
 
 
-class WindowCountJob:
-    """A restartable run of ``window_counts`` from landed topic files into a Parquet sink.
+def session_ordinals(messages: DataFrame, gap: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
+    """Append-mode gap sessions per database; a session of n events emits ordinals 2 .. n+1.
+
+    A session is emitted once the event-time watermark (``delay`` behind the
+    greatest event time) passes its end (last event plus ``gap``). Redelivered
+    copies are dropped with state that the watermark evicts.
+    """
+    events = check_messages(messages).filter(
+        F.col("is_object") & F.col("database").isNotNull() & F.col("ts_ms").isNotNull())
+    marked = events.withWatermark("event_time", delay)
+    once = marked.dropDuplicates(["partition", "offset", "event_time"]) \
+        .filter(F.col("partition") != MARKER_PARTITION)
+    found = once.groupBy("database", F.session_window("event_time", gap).alias("s")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    return found.select("database", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                        F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("n") + 1)).alias("ordinal"))
+
+
+class MarkedStreamJob:
+    """A restartable run of a message-stream job from landed topic files into a Parquet sink.
 
     ``source`` is a folder or glob of message files; ``state_dir`` holds the
-    checkpoint, the control folder and the sink (``state_dir/out``).
+    checkpoint, the control folder (for end-of-input markers) and the sink
+    (``state_dir/out``). ``build`` turns the message stream into the output
+    stream, written in append mode.
     """
 
     def __init__(self, spark: SparkSession, source: str, state_dir: str,
-                 size: str = "10 seconds", delay: str = "10 seconds"):
+                 build: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.source = source
-        self.size, self.delay = size, delay
+        self.build = build
         self.checkpoint = os.path.join(state_dir, "checkpoint")
         self.control = os.path.join(state_dir, "control")
         self.sink = os.path.join(state_dir, "out")
@@ -76,11 +98,18 @@ class WindowCountJob:
         control = file_topic(self.spark, self.control)
         return topic.unionByName(control)
 
+    def _control_exists(self) -> bool:
+        try:
+            self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.control)
+            return True
+        except AnalysisException:
+            return False
+
     def run_available(self) -> None:
         """Process everything landed so far, then stop (resumes from the checkpoint)."""
-        if not os.path.exists(self.control):
+        if not self._control_exists():
             self._land_marker(create_only=True)
-        q = (window_counts(self._stream(), self.size, self.delay).writeStream.format("parquet")
+        q = (self.build(self._stream()).writeStream.format("parquet")
              .option("checkpointLocation", self.checkpoint).outputMode("append")
              .trigger(availableNow=True).start(self.sink))
         q.awaitTermination()
@@ -94,11 +123,11 @@ class WindowCountJob:
         df.coalesce(1).write.mode("append").parquet(self.control)
 
     def finish(self) -> None:
-        """Close every open window: land an end-of-input marker and drain.
+        """Close everything still open: land an end-of-input marker and drain.
 
         The marker's batch raises the watermark past every window; Spark then
-        runs a batch without data that emits the closed windows. When such
-        batches are switched off, a second marker plays that part.
+        runs a batch without data that emits what closed. When such batches
+        are switched off, a second marker plays that part.
         """
         no_data = self.spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", "true")
         for _ in range(1 if no_data.lower() == "true" else 2):
@@ -108,3 +137,19 @@ class WindowCountJob:
     def result(self) -> DataFrame:
         """Everything the job has emitted so far."""
         return self.spark.read.parquet(self.sink)
+
+
+class WindowCountJob(MarkedStreamJob):
+    """``window_counts`` as a restartable job (see ``MarkedStreamJob``)."""
+
+    def __init__(self, spark: SparkSession, source: str, state_dir: str,
+                 size: str = "10 seconds", delay: str = "10 seconds"):
+        super().__init__(spark, source, state_dir, lambda m: window_counts(m, size, delay))
+
+
+class SessionJob(MarkedStreamJob):
+    """``session_ordinals`` as a restartable job (see ``MarkedStreamJob``)."""
+
+    def __init__(self, spark: SparkSession, source: str, state_dir: str,
+                 gap: str = "10 seconds", delay: str = "10 seconds"):
+        super().__init__(spark, source, state_dir, lambda m: session_ordinals(m, gap, delay))

@@ -66,3 +66,20 @@ def test_keyed_table_stream_matches_batch(spark):
     all_rows = spark.read.parquet(os.path.join(landing, "*", "*.parquet"))
     want = sorted(tuple(r) for r in cdc.apply_strict(table, cdc.parse_changes(all_rows)).collect())
     assert got == want == [(1, 11, "a"), (2, 21, "t"), (3, 30, "2024-01-01 00:00:00")]
+
+
+def test_session_stream_emits_closed_sessions(spark):
+    from kestrel.streaming.event_windows import SessionJob
+    root = tempfile.mkdtemp(prefix="kestrel-sessions-")
+    landing, state = os.path.join(root, "landing"), os.path.join(root, "state")
+    source = os.path.join(landing, "*", "*.parquet")
+    for k, batch in enumerate([[0, 10], [21], [10]]):  # the last slice redelivers offset 1
+        rows = [(0, 1 if k == 2 else 2 * k + i, EPOCH + dt.timedelta(seconds=100 + k), _event(s))
+                for i, s in enumerate(batch)]
+        _land(spark, landing, f"slice{k}", rows)
+        SessionJob(spark, source, state).run_available()
+    job = SessionJob(spark, source, state)
+    job.finish()
+    got = sorted(((r["session_start"] - EPOCH).total_seconds(), (r["session_end"] - EPOCH).total_seconds(),
+                  r["ordinal"]) for r in job.result().collect())
+    assert got == [(0, 20, 2), (0, 20, 3), (21, 31, 2)]
