@@ -31,7 +31,7 @@ def group_max(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFr
 
 
 def group_sum(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Sums typed as the original aggregate did: 64-bit for integral columns, double otherwise."""
+    """Typed sums: 64-bit integers for integral columns (and timestamps), double otherwise."""
     types = dict(df.dtypes)
     aggs = []
     for c in cols:

@@ -84,7 +84,7 @@ def create_keyed_table(spark: SparkSession, data_dir: str, table_name: str | Non
     return spark.table(table_name).select(*cdc.TABLE_COLUMNS, cdc.bucket_of("id", 3).alias("bucket"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 # Valid change lines of distinct messages (trim, LF split, trailing CR, xxx fields).
 CHANGE_LINES_SQL_PREFIX = r"""

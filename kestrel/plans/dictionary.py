@@ -91,7 +91,7 @@ def dictionary_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dd.drift(load(spark, data_dir, "dictionary_rows"), load(spark, data_dir, "catalog_columns"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 # Columns of the data tables, as the profiling SQL names them.
 DATA_TABLE_COLUMNS = {

@@ -1,8 +1,8 @@
 """Jobs over the queued change-event topic (table ``event_messages``).
 
 Every job first keeps one copy per ``(partition, offset)`` and validates the
-JSON value (see ``kestrel.operators.events``). Window sizes default to the
-10 seconds the original stream jobs use; the hourly job is the batch
+JSON value (see ``kestrel.operators.events``). Windows, gaps and watermark
+delays default to 10 seconds; the hourly job is the batch
 overview of the same counts.
 """
 
@@ -88,7 +88,7 @@ def event_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_session_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session of n events emits ordinals 2 .. n+1, as the original counter does."""
+    """Each session of n events emits ordinals 2 .. n+1 (a per-session counter that starts at 2)."""
     return tw.explode_ordinals(event_session_summary(spark, data_dir), first=2)
 
 
@@ -167,7 +167,7 @@ def event_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                     F.col("q")[2].alias("p99_ms")))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 # Distinct messages, their trimmed JSON object text, string database and integral ts.
 EVENTS_SQL_PREFIX = r"""

@@ -91,7 +91,7 @@ def lineage_graph_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.graph_statements(lg.nodes(graph), lg.containment(graph), flows)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 # Parsed records: JSON objects, string queryText/queryId, typed vertex and edge arrays.
 LINEAGE_SQL_PREFIX = r"""

@@ -78,7 +78,7 @@ def hourly_reading_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n", "a_min", "a_max"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 # Valid reading lines: at least three fields, the 2nd and 3rd plain 32-bit integers.
 READINGS_SQL_PREFIX = r"""

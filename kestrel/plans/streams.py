@@ -56,7 +56,7 @@ def lineage_log_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.edges()
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 EVENT_TOPIC_RECORDS_SQL = 'SELECT DISTINCT partition, "offset", arrival_ts, value FROM event_messages'
 

@@ -94,7 +94,7 @@ def expand_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("path", "line_no", expand_array(text).alias("elements"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 # Tokens under JVM split rules: trailing empty tokens dropped, "" gives one empty token.
 TOKENS_SQL_TEMPLATE = r"""

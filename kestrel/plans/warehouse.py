@@ -63,7 +63,7 @@ def fingerprint_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                        ag.fingerprint("remark").alias("remark_md5"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------
 
 LATEST_VERSIONS_SQL = """
 WITH a AS (SELECT id, tenant_id, max(update_time) AS mx, count(*) - count(update_time) AS nn

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same sf0.01 tables."""
+"""Each job against the SQL statement of its result, run by DuckDB over the same sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -88,6 +88,6 @@ def _sql(module, name: str) -> str:
 
 
 @pytest.mark.parametrize("module_name,job,sql_name", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, sf_dir, module_name, job, sql_name):
+def test_job_matches_sql(spark, sf_dir, module_name, job, sql_name):
     module = importlib.import_module(f"kestrel.plans.{module_name}")
     assert_same_rows(getattr(module, job)(spark, sf_dir), sf_dir, _sql(module, sql_name))
