@@ -105,3 +105,17 @@ def test_message_parsing_odd_lines(spark):
                  for r in cdc.parse_changes(msgs).collect())
     assert got == [(0, 0, "I", 1, 10, "2024-01-01 00:00:00", 3), (0, 1, "U", 1, 11, None, 2),
                    (3, 0, "D", 4, None, None, 1)]
+
+
+def test_envelope_changes_apply_like_lines(spark):
+    from kestrel.sources.changelog import envelope_lines
+    # Made-up change envelopes for a three-column table.
+    rows = [(0, 0, '{"op": "c", "after": {"id": 1, "valuess": 10, "timess": "t1"}}'),
+            (0, 1, '{"op": "u", "before": {"id": 1}, "after": {"id": 1, "valuess": 11, "timess": "t2"}}'),
+            (0, 2, '{"op": "c", "after": {"id": 2, "valuess": 20, "timess": "t3"}}'),
+            (0, 3, '{"op": "d", "before": {"id": 2, "valuess": 20, "timess": "t3"}}'),
+            (0, 4, '{"op": "x", "after": {"id": 3}}'), (0, 5, "not json")]
+    env = spark.createDataFrame(rows, "partition int, offset bigint, value string")
+    lines = envelope_lines(env, "id BIGINT, valuess INT, timess STRING")
+    empty = spark.createDataFrame([], TABLE_SCHEMA)
+    assert sorted(tuple(r) for r in cdc.apply_strict(empty, lines).collect()) == [(1, 11, "t2")]
