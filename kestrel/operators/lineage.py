@@ -199,6 +199,12 @@ def downstream_impact(col_edges: DataFrame) -> DataFrame:
                                           F.col("hops").cast("int"))
 
 
+def table_impact(impact: DataFrame) -> DataFrame:
+    """Column reachability rolled up to tables: ``table, reached_table, hops`` (shortest)."""
+    return (impact.groupBy(table_of("column").alias("table"), table_of("reached").alias("reached_table"))
+            .agg(F.min("hops").alias("hops")))
+
+
 def upstream_roots(col_edges: DataFrame) -> DataFrame:
     """Every column with inputs and each root column (no inputs) it derives from."""
     edges = cut_lineage(col_edges.select("source", "target").distinct())

@@ -67,6 +67,11 @@ def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.downstream_impact(lineage_column_edges(spark, data_dir))
 
 
+def table_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table reachable downstream of each table through column flows, shortest hops."""
+    return lg.table_impact(lineage_downstream_impact(spark, data_dir))
+
+
 def lineage_upstream_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root columns each derived column comes from, with the shortest hop count."""
     return lg.upstream_roots(lineage_column_edges(spark, data_dir))
@@ -214,3 +219,9 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'contains', name, tbl, NULL FROM cols
   UNION ALL SELECT 'flows', source, target, edge_type FROM ce)
 """
+
+TABLE_DOWNSTREAM_IMPACT_SQL = "WITH d AS (" + DOWNSTREAM_IMPACT_SQL + """)
+SELECT array_to_string(string_split("column", '.')[1:2], '.') AS "table",
+       array_to_string(string_split(reached, '.')[1:2], '.') AS reached_table, min(hops) AS hops
+FROM d GROUP BY 1, 2
+"""

@@ -60,6 +60,7 @@ CASES = [
     ("lineage", "lineage_column_sources", "LINEAGE_COLUMN_SOURCES_SQL"),
     ("lineage", "lineage_downstream_impact", "DOWNSTREAM_IMPACT_SQL"),
     ("lineage", "lineage_upstream_roots", "UPSTREAM_ROOTS_SQL"),
+    ("lineage", "table_downstream_impact", "TABLE_DOWNSTREAM_IMPACT_SQL"),
     ("dictionary", "list_catalog_tables", "LIST_TABLES_SQL"),
     ("dictionary", "list_catalog_columns", "LIST_COLUMNS_SQL"),
     ("dictionary", "profile_columns", "PROFILE_COLUMNS_SQL"),
