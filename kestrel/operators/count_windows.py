@@ -49,12 +49,12 @@ def _ordered_values(value: Column, descending: bool) -> Column:
     return F.transform(items, lambda x: x["v"])
 
 
-def concat_newest_first(value: str, order_cols=None) -> Column:
+def concat_newest_first(value: str) -> Column:
     """The window's values joined with no separator, the last-arrived first."""
     return F.array_join(_ordered_values(F.col(value), descending=True), "")
 
 
-def first_then_labels(raw: str, label: str, order_cols=None) -> Column:
+def first_then_labels(raw: str, label: str) -> Column:
     """The first row's ``raw`` text followed by ``label`` of the others (``null`` when missing)."""
     piece = F.when(F.col(POS) == 0, F.col(raw)).otherwise(F.coalesce(F.col(label), F.lit("null")))
     return F.array_join(_ordered_values(piece, descending=False), "")

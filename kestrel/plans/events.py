@@ -8,7 +8,7 @@ overview of the same counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import floor_div
@@ -143,7 +143,7 @@ def count_window_payload_concat(spark: SparkSession, data_dir: str) -> DataFrame
     events = ev.usable_events(_messages(spark, data_dir), "value", need_ts=False) \
         .select(*ev.ARRIVAL_ORDER, "database", "value")
     windows = cw.count_windows(events, ["database"], ev.ARRIVAL_ORDER, 10)
-    return cw.full_windows(windows, ["database"], 10, cw.concat_newest_first("value", ev.ARRIVAL_ORDER)
+    return cw.full_windows(windows, ["database"], 10, cw.concat_newest_first("value")
                            .alias("payloads"))
 
 
@@ -152,7 +152,7 @@ def count_window_all_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     events = ev.distinct_messages(ev.check_messages(_messages(spark, data_dir), "value")).filter("is_object") \
         .select(*ev.ARRIVAL_ORDER, "database", "value")
     windows = cw.count_windows(events, [], ev.ARRIVAL_ORDER, 10)
-    return cw.full_windows(windows, [], 10, cw.first_then_labels("value", "database", ev.ARRIVAL_ORDER)
+    return cw.full_windows(windows, [], 10, cw.first_then_labels("value", "database")
                            .alias("text"))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import readings as rd
-from kestrel.operators import time_windows as tw
 from kestrel.sources.tables import load
 
 

@@ -8,7 +8,6 @@ checkpoint folder unless a target path is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.operators import aggregates as ag
 from kestrel.operators import versions as vs
