@@ -50,3 +50,8 @@ def replicate_to_shards(df: DataFrame, n: int = 2) -> DataFrame:
 def write_shards(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one folder per shard (``shard=k``)."""
     df.write.mode(mode).partitionBy("shard").parquet(path)
+
+
+def write_single_file(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write a small final result as one file (one task gathers it)."""
+    df.coalesce(1).write.format(fmt).mode(mode).save(path)
