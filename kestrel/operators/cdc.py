@@ -130,6 +130,27 @@ def apply_strict(table: DataFrame, lines: DataFrame) -> DataFrame:
         _latest(is_anchor | (F.col("n_fields") >= 3), "timess").alias("timess"))
 
 
+def strict_changes(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """The effect of ``lines`` on ``table`` for the ids the lines name only.
+
+    One row per named id: ``id, valuess, timess, present`` (``present`` false
+    when the id ends up absent). This is the input of a by-key merge: rows of
+    ids the lines do not name stay as they are, and only the named ids'
+    history enters the aggregation.
+    """
+    named = lines.select("id").distinct()
+    touched = table.select(*TABLE_COLUMNS).join(named, "id", "left_semi")
+    final = apply_strict(touched, lines).withColumn("present", F.lit(True))
+    return (named.join(final, "id", "left")
+            .select("id", "valuess", "timess", F.coalesce("present", F.lit(False)).alias("present")))
+
+
+def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after a by-key merge of ``strict_changes`` rows."""
+    kept = table.select(*TABLE_COLUMNS).join(changes.select("id"), "id", "left_anti")
+    return kept.unionByName(changes.filter("present").select(*TABLE_COLUMNS))
+
+
 def apply_upsert(table: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply an ordered log with upsert rules: the last supplied value of each field
     since the id's last delete wins; an id whose last operation is a delete is gone."""

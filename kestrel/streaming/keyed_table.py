@@ -9,8 +9,11 @@ batch's version is idempotent: a batch replayed after a failure rewrites
 the same folder from the same input, and a version is only ever read back by
 batches with a larger id, so no batch is applied twice.
 
-Each batch rewrites the whole table, which keeps the job simple and exact on
-Parquet; a table format with MERGE would cut that to the changed ids.
+Only the ids a batch names go through the rules (``cdc.strict_changes``);
+the other rows are copied. Each batch still rewrites the whole table, which
+keeps the job exact on plain Parquet; with a table format that supports
+MERGE, ``strict_changes`` is the merge source and only changed ids are
+written.
 """
 
 from __future__ import annotations
@@ -62,7 +65,8 @@ class KeyedTableJob:
         lines = split.filter("is_valid").select(*cdc.LINE_KEY, "op", "id", "valuess", "timess", "n_fields")
         bad = split.filter(~F.col("is_valid")).select(*cdc.LINE_KEY, "op", "n_fields")
         bad.write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch={batch_id}"))
-        updated = cdc.apply_strict(self.table_before(batch_id), lines)
+        current = self.table_before(batch_id)
+        updated = cdc.merge_changes(current, cdc.strict_changes(current, lines))
         path = os.path.join(self.tables, f"v{batch_id:012d}")
         updated.write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string") \

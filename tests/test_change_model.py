@@ -119,3 +119,12 @@ def test_envelope_changes_apply_like_lines(spark):
     lines = envelope_lines(env, "id BIGINT, valuess INT, timess STRING")
     empty = spark.createDataFrame([], TABLE_SCHEMA)
     assert sorted(tuple(r) for r in cdc.apply_strict(empty, lines).collect()) == [(1, 11, "t2")]
+
+
+def test_strict_changes_merge_equals_full_application(spark, sf_dir):
+    from kestrel.sources.tables import load
+    table = load(spark, sf_dir, "keyed_rows")
+    lines = cdc.parse_changes(load(spark, sf_dir, "change_messages"))
+    merged = cdc.merge_changes(table, cdc.strict_changes(table, lines))
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(
+        tuple(r) for r in cdc.apply_strict(table, lines).collect())
