@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,17 @@ from pyspark.sql import functions as F
 
 from kestrel.session import shuffle_partitions
 
-_CACHE_LIMIT = 700_000
+_CACHE_LIMIT = 500_000
 
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    A byte-level tokenizer splits a text before every single space that has a
-    non-space character on both sides, so the ids between two such spaces
-    depend on the word alone. Texts with other spacing, or with the text of a
-    special token, go through the tokenizer as a whole.
+    A byte-level tokenizer cuts a text before every single space or line feed
+    that stands between other characters, and between a letter and a comma or
+    full stop, so the ids of each such part depend on the part alone. Texts
+    with other spacing, or with the text of a special token, go through the
+    tokenizer as a whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -42,43 +43,56 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._opens_word = np.zeros(self._tokenizer.get_vocab_size() + 1, bool)
-        self._opens_word[[i for t, i in self._tokenizer.get_vocab().items() if t.startswith("Ġ")]] = True
+        # ids that open a part, by the part's first character
+        self._opens = {}
+        for lead, mark in ((" ", "Ġ"), ("\n", "Ċ")):
+            self._opens[lead] = np.zeros(self._tokenizer.get_vocab_size() + 1, bool)
+            self._opens[lead][[i for t, i in self._tokenizer.get_vocab().items() if t.startswith(mark)]] = True
+        self._ends = {mark: self._whole(mark) for mark in ",."}
         self._words: dict[str, bytes | None] = {}
+        self._parts: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: Iterable[str]) -> None:
-        plain = []
-        for w in words:
-            if not w or w[0].isspace() or any(s in w for s in self._special):
-                self._words[w] = None
-            else:
-                plain.append(w)
-        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
-        joined = self._tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
-        for group, encoded in zip(groups, joined, strict=True):
-            ids = np.array(encoded.ids, "<u4")
-            cuts = np.flatnonzero(self._opens_word[ids]).tolist() + [len(ids)]
-            raw = ids.tobytes()
-            for w, a, b in zip(group, cuts[:-1], cuts[1:], strict=True):
-                self._words[w] = raw[4 * a:4 * b]
+    def _split(self, word: str) -> list[tuple[str, bytes]] | None:
+        """Parts of a word that follows a space, each with the ids of its closing mark; None if it has unusual spacing."""
+        out, lead = [], " "
+        for line in word.split("\n"):
+            if not line or line[0].isspace() or line[-1].isspace():
+                return None
+            end = self._ends.get(line[-1], b"") if len(line) > 1 and line[-2].isalpha() else b""
+            out.append((lead + (line[:-1] if end else line), end))
+            lead = "\n"
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        split = {w: self._split(w) for w in words}
+        missing = {part for parts in split.values() if parts for part, _ in parts} - self._parts.keys()
+        for lead, opens in self._opens.items():
+            own = [p for p in missing if p[0] == lead]
+            groups = [own[i:i + 1000] for i in range(0, len(own), 1000)]
+            for group, encoded in zip(groups, self._tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False), strict=True):
+                ids = np.array(encoded.ids, "<u4")
+                cuts = np.flatnonzero(opens[ids]).tolist() + [len(ids)]
+                raw = ids.tobytes()
+                for part, a, b in zip(group, cuts[:-1], cuts[1:], strict=True):
+                    self._parts[part] = raw[4 * a:4 * b]
+        for w, parts in split.items():
+            self._words[w] = b"".join([self._parts[p] + end for p, end in parts]) if parts else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._words) > _CACHE_LIMIT:
-            self._words.clear()
-        split = [t.split(" ") for t in texts]
-        missing = {w for words in split for w in words[1:]} - self._words.keys()
-        self._learn(missing)
+        for cache in (self._words, self._parts):
+            if len(cache) > _CACHE_LIMIT:
+                cache.clear()
+        unusual = {i for i, t in enumerate(texts) if any(s in t for s in self._special)}
+        split = [[] if i in unusual else t.split(" ") for i, t in enumerate(texts)]
+        self._learn({w for words in split for w in words[1:]} - self._words.keys())
         out = []
-        for text, words in zip(texts, split, strict=True):
+        for i, (text, words) in enumerate(zip(texts, split, strict=True)):
             known = [self._words[w] for w in words[1:]]
-            if None in known or any(s in text for s in self._special):
-                out.append(self._whole(text))
-            else:
-                out.append(self._whole(words[0]) + b"".join(known))
+            out.append(self._whole(text) if i in unusual or None in known else self._whole(words[0]) + b"".join(known))
         return out
 
 
