@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from kestrel.session import shuffle_partitions
 
-_CACHE_LIMIT = 700_000
+#: words that an encoder keeps; it starts anew beyond them
+_CACHE_LIMIT = 900_000
 
 
 class TextEncoder:
@@ -70,11 +71,10 @@ class TextEncoder:
         if len(self._words) > _CACHE_LIMIT:
             self._words.clear()
         split = [t.split(" ") for t in texts]
-        missing = {w for words in split for w in words[1:]} - self._words.keys()
-        self._learn(missing)
+        self._learn(set().union(*split) - self._words.keys())
         out = []
         for text, words in zip(texts, split, strict=True):
-            known = [self._words[w] for w in words[1:]]
+            known = list(map(self._words.__getitem__, words[1:]))
             if None in known or any(s in text for s in self._special):
                 out.append(self._whole(text))
             else:
