@@ -112,8 +112,8 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, sample:
     empty dictionary is returned when there is too little to train on.
     """
     import zstandard
-    picked = docs.select("text", F.xxhash64("doc_id").alias("_at")) \
-        .where("text is not null").orderBy("_at").limit(sample).collect()
+    ids = docs.where("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    picked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").collect()
     arrays = [_narrow(raw, end_id) for raw in encoder(tokenizer_json).encode([r["text"] for r in picked])]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
