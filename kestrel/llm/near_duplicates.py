@@ -21,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
@@ -82,14 +82,22 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles bigint, set_key binary, signature array<int>")
 
 
-def _index_keys(signature: Column) -> Column:
-    """All index keys of a signature: per chunk, one for each choice of places that may differ."""
-    keys = []
-    for c in range(CHUNKS):
-        for left_out in combinations(range(PER_CHUNK), ERRORS):
-            places = [c * PER_CHUNK + i for i in range(PER_CHUNK) if i not in left_out]
-            keys.append(F.xxhash64(F.lit(len(keys)), *(signature[p] for p in places)))
-    return F.array(*keys)
+def _index_keys(nodes: DataFrame) -> DataFrame:
+    """``id`` and ``key`` for all index keys of each signature: per chunk, one for each choice of places that may differ."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2000):
+                part = batch.slice(first, 2000)
+                codes = mix(part["signature"].flatten().to_numpy().reshape(part.num_rows, -1).astype(U64) * _SEEDS)
+                for c in range(0, CHUNKS * PER_CHUNK, PER_CHUNK):
+                    chunk = codes[:, c:c + PER_CHUNK]
+                    # a sum of place codes without those left out
+                    keys = [chunk.sum(1, dtype=U64) - chunk[:, list(out)].sum(1, dtype=U64) for out in combinations(range(PER_CHUNK), ERRORS)]
+                    keys = [mix(k + U64(c * 1000 + i)) for i, k in enumerate(keys)]
+                    ids = part["id"].take(pa.array(np.tile(np.arange(part.num_rows), len(keys))))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(keys).view(np.int64))], names=["id", "key"])
+
+    return nodes.select("id", "signature").mapInArrow(run, f"id {nodes.schema['id'].dataType.simpleString()}, key bigint")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -117,9 +125,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Links between nodes (``id``, ``set_key``, ``n_shingles``, ``signature``) that connect every group of near duplicates."""
-    keyed = nodes.select("id", F.explode(_index_keys(F.col("signature"))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key")
-    keyed = stored(keyed.join(shared, "key"), "near-duplicate-keys")
+    alike = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    keyed = stored(_index_keys(nodes).withColumn("_n", alike).where("_n > 1").drop("_n"), "near-duplicate-keys")
     candidates = nodes.join(keyed.select("id").distinct(), "id", "left_semi")
     sets = stored(_sets_of(docs, candidates.select("id", "set_key")), "near-duplicate-sets")
     facts = nodes.select("id", "n_shingles", "signature")
