@@ -30,6 +30,8 @@ from kestrel.llm.text_hash import LOWER, U64, WindowHasher, mix, text_slices, wo
 
 SHINGLE = 5
 CHUNKS, PER_CHUNK, ERRORS = 6, 8, 2
+#: places in which a similar pair can differ; at a similarity of 0.75 the chance of more is below 1 in 10,000
+MOST_DIFFERENCES = 24
 _SEEDS = mix(np.arange(1, CHUNKS * PER_CHUNK + 1, dtype=U64) * U64(0xD1342543DE82EF95)) | U64(1)
 
 
@@ -136,7 +138,7 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         a, b = (facts.select(F.col("id").alias(c), F.col("n_shingles").alias(f"_n{c}"), F.col("signature").alias(f"_s{c}")) for c in "ab")
         differ = F.size(F.filter(F.arrays_zip("_sa", "_sb"), lambda p: p["_sa"] != p["_sb"]))
         return pairs.distinct().join(a, "a").join(b, "b") \
-            .where(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb")).where(differ <= 32).select("a", "b")
+            .where(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb")).where(differ <= MOST_DIFFERENCES).select("a", "b")
 
     links, groups, last_open, turn = None, None, None, 0
     while True:

@@ -14,6 +14,7 @@ same fold in the task that meets them.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.storage import stored
+
 SPACE = "▁"
 #: words that every task holds with their ids
 DICTIONARY_WORDS = 1 << 18
@@ -129,7 +132,9 @@ class WordEncoder:
 
     def __init__(self, model: PieceModel, known: dict[str, bytes]):
         self._model, self._known, self._rare = model, known, {}
-        self._longest = model.longest
+        # the cost of each piece, and None for beginnings of pieces, past which no substring can be one
+        self._costs: dict[str, float | None] = {p[:k]: None for p in model.pieces for k in range(1, len(p))}
+        self._costs |= {p: -score for p, (_, score) in model.pieces.items()}
 
     def ids(self, symbols: list[str]) -> bytes:
         out: list[int] = []
@@ -142,9 +147,20 @@ class WordEncoder:
                 out.append(self._model.unknown)
         return np.array(out, "<i4").tobytes()
 
+    def _edges(self, word: str, least: int) -> list[tuple[float, int, int]]:
+        """``(cost, start, end)`` of the substrings of at least ``least`` characters that are pieces."""
+        edges, costs, n = [], self._costs, len(word)
+        for i in range(n - least + 1):
+            for j in range(i + least, n + 1):
+                part = word[i:j]
+                if part not in costs:
+                    break
+                if (cost := costs[part]) is not None:
+                    edges.append((cost, i, j))
+        return edges
+
     def _fold(self, word: str) -> list[str]:
-        pieces, longest, n = self._model.pieces, self._longest, len(word)
-        edges = [(-pieces[word[i:j]][1], i, j) for i in range(n) for j in range(i + 1, min(n, i + longest) + 1) if word[i:j] in pieces]
+        n, edges = len(word), self._edges(word, 2 if self._model.merges else 1)
         if self._model.merges:
             nexts = list(range(1, n + 1))
             for _, i, j in sorted(edges):
@@ -164,12 +180,15 @@ class WordEncoder:
     def __call__(self, word: str) -> bytes:
         found = self._known.get(word) or self._rare.get(word)
         if found is None:
-            if len(self._rare) > 500_000:
+            if len(self._rare) > 200_000:
                 self._rare.clear()
             found = self._rare[word] = self.ids(self._fold(word))
         return found
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
 def word_units(text: Column) -> Column:
     """Cut a text into words with their leading spaces, which no piece crosses."""
     return F.regexp_extract_all(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)), F.lit(_UNIT.pattern), F.lit(0))
@@ -185,12 +204,17 @@ def encode_documents(docs: DataFrame, model_path: str, dictionary_words: int = D
     model = load_model(model_path)
     frequent = docs.where("text != ''").select(F.explode(word_units(F.col("text"))).alias("word")).groupBy("word").count() \
         .where((F.length("word") <= 64) & (F.col("count") > 1)).orderBy(F.desc("count"), "word").limit(dictionary_words).select("word")
+    frequent = stored(frequent, "frequent-words")
     blank = WordEncoder(model, {})
     known = {r["word"]: blank.ids(r["symbols"]) for r in segment(frequent, model).toLocalIterator()}
-    shared = spark.sparkContext.broadcast((model, known))
+    shared, key = spark.sparkContext.broadcast((model, known)), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(*shared.value)
+        # kept between the tasks of a worker, so that rare words are folded once
+        if key not in _encoders:
+            _encoders.clear()
+            _encoders[key] = WordEncoder(*shared.value)
+        encoder = _encoders[key]
         for batch in batches:
             texts = batch["text"].to_pylist()
             for first in range(0, len(texts), 500):
