@@ -4,8 +4,7 @@ Documents are parsed with an explicit schema whose fields are VARIANT
 (``from_json(text, "database VARIANT, ts VARIANT, ...")``): only the named
 fields are materialised, the rest of the document is skipped, and
 ``schema_of_variant`` on a field then tells a JSON string from a number,
-which parsing into STRING cannot. A corrupt-record column marks text that is
-not a JSON object.
+which parsing into STRING cannot.
 """
 
 from __future__ import annotations
@@ -18,17 +17,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-CORRUPT = "_corrupt_record"
+# Only what the JSON standard allows.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_fields(text, fields) -> Column:
-    """Parse a JSON object, keeping the named top-level ``fields`` as VARIANT values.
+    """Parse text that should be one JSON object, keeping the named ``fields`` as VARIANT values.
 
-    The result struct also holds ``_corrupt_record``: the raw text when it is
-    not a JSON object (malformed, truncated, an array or a scalar), else null.
+    The parser stops at the end of a value and ignores what follows. The text
+    is therefore parsed as the first of two array elements, so that blank
+    text, a second object or anything behind the object shows. See ``is_object``.
     """
-    schema = ", ".join([f"`{f}` VARIANT" for f in fields] + [f"{CORRUPT} STRING"])
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    schema = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in fields) + ">>"
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), schema, STRICT)
+
+
+def is_object(parsed) -> Column:
+    """Whether the text behind ``parse_fields`` was exactly one JSON object."""
+    p = _col(parsed)
+    return F.coalesce((F.size(p) == 2) & F.get(p, 0).isNotNull(), F.lit(False))
 
 
 def kind(value) -> Column:
@@ -48,9 +55,11 @@ def as_integral(value) -> Column:
     return F.when(kind(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
 
 
-def parse_variant(text) -> Column:
-    """Parse JSON text into a VARIANT; invalid text gives null."""
-    return F.try_parse_json(_col(text))
+def sole_value(text) -> Column:
+    """Parse text that holds one JSON value, and nothing else, into a VARIANT; other text gives null."""
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")))
+    alone = F.variant_get(both, "$[1]", "variant").isNotNull() & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(both, "$[0]", "variant"))
 
 
 def is_object_text(text) -> Column:
@@ -68,8 +77,3 @@ def string_field(variant, path: str) -> Column:
     v = _col(variant)
     return F.when(field_kind(v, path) == "STRING", F.variant_get(v, path, "string"))
 
-
-def integral_field(variant, path: str) -> Column:
-    """The field's value when it is an integral JSON number within 64 bits, else null."""
-    v = _col(variant)
-    return F.when(field_kind(v, path) == "BIGINT", F.variant_get(v, path, "bigint"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pattern of integers written in plain decimal: optional minus, digits only.
-DECIMAL_INTEGER = r"^-?[0-9]+$"
+DECIMAL_INTEGER = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -27,7 +27,7 @@ def split_tokens(c, sep: str) -> Column:
     """
     c = _col(c)
     q = quote_regex(sep)
-    stripped = F.regexp_replace(c, f"(?:{q})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{q})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, q, -1)))
@@ -42,12 +42,7 @@ def strict_int(c, bits: int = 32) -> Column:
 
 def trim_control(c) -> Column:
     """Remove characters up to U+0020 (controls, newlines, spaces) at both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-
-
-def trim_json_space(c) -> Column:
-    """Remove JSON whitespace (space, tab, CR, LF) at both ends."""
-    return F.regexp_replace(_col(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def dotted_part(c, i: int) -> Column:

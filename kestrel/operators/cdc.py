@@ -46,7 +46,7 @@ def split_change_lines(messages: DataFrame, sep: str = SEP) -> DataFrame:
     value = F.when(F.col("value").rlike("[\r\n]"), trim_control("value")).otherwise(F.col("value"))
     lines = msgs.select("partition", "offset", "arrival_ts",
                         F.posexplode(F.split(value, "\n", -1)).alias("line_no", "line"))
-    fields = F.split(F.regexp_replace("line", "\r$", ""), quote_regex(sep), -1)
+    fields = F.split(F.regexp_replace("line", r"\r\z", ""), quote_regex(sep), -1)
     parts = lines.select("partition", "offset", "arrival_ts", F.col("line_no").cast("int"),
                          F.upper(F.get(fields, 0)).alias("op"),
                          (F.size(fields) - 1).cast("int").alias("n_fields"),

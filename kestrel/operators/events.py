@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import CORRUPT, as_integral, as_string, parse_fields
+from kestrel.functions.json import as_integral, as_string, is_object, parse_fields
 
 MESSAGE_KEY = ["partition", "offset"]
 ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
 
+# Milliseconds that fit a timestamp, which counts microseconds in 64 bits.
+MOST_MILLIS = 9_223_372_036_854_775
+
 # Reasons a message cannot be used, in the order they are checked.
 NOT_JSON, NO_DATABASE, NO_TS = "not_json", "no_database", "no_ts"
 
@@ -31,7 +34,7 @@ def check_messages(messages: DataFrame, *keep: str) -> DataFrame:
 
     Adds ``is_object`` (the text is a JSON object), ``database`` (the field
     when it is a JSON string, else null), ``ts_ms`` (the field when it is an
-    integral JSON number, else null), ``event_time`` (``ts_ms`` as a
+    integral JSON number that a timestamp can hold, else null), ``event_time`` (``ts_ms`` as a
     timestamp) and ``reason`` (null for a usable event, else why not).
     Only the message key, ``arrival_ts`` and the ``keep`` columns are carried.
     """
@@ -41,9 +44,10 @@ def check_messages(messages: DataFrame, *keep: str) -> DataFrame:
         parse_fields("value", ["database", "ts"]).alias("_j")))))
     checked = parsed.select(
         *MESSAGE_KEY, "arrival_ts", *keep,
-        F.col(f"_j.{CORRUPT}").isNull().alias("is_object"),
-        as_string("_j.database").alias("database"),
-        as_integral("_j.ts").alias("ts_ms"))
+        is_object("_j").alias("is_object"),
+        as_string(F.get("_j", 0)["database"]).alias("database"),
+        as_integral(F.get("_j", 0)["ts"]).alias("ts_ms")) \
+        .withColumn("ts_ms", F.when(F.col("ts_ms").between(-MOST_MILLIS, MOST_MILLIS), F.col("ts_ms")))
     return checked.select(
         "*",
         F.timestamp_millis("ts_ms").alias("event_time"),

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import field_kind, is_object_text, parse_variant, string_field
+from kestrel.functions.json import field_kind, is_object_text, sole_value, string_field
 from kestrel.functions.text import dotted_part
 from kestrel.operators.ordering import ordinal
 from kestrel.session import cut_lineage
@@ -37,7 +37,7 @@ def parse_records(log: DataFrame) -> DataFrame:
     arrays; ``writes`` says whether ``queryText`` names create or insert.
     """
     parsed = log.select("log_offset", is_object_text("record").alias("_obj"),
-                        parse_variant("record").alias("_v"))
+                        sole_value("record").alias("_v"))
     v = F.col("_v")
     ok = v.isNotNull() & F.col("_obj")
 
@@ -164,7 +164,7 @@ def column_sources(col_edges: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("source")), ",").alias("fromcolumn"))
 
 
-def reachability(col_edges: DataFrame, starts: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+def reachability(col_edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Shortest path lengths by breadth-first search: ``start, reached, hops``.
 
     Each round joins the newest frontier to the edges and keeps only pairs not
@@ -180,7 +180,7 @@ def reachability(col_edges: DataFrame, starts: DataFrame | None = None, max_roun
     if starts is not None:
         frontier = frontier.join(starts, "start", "left_semi")
     rounds = [cut_lineage(frontier)]
-    for _ in range(max_rounds):
+    while True:
         known = reduce(DataFrame.unionByName, rounds).select("start", "reached")
         step = (rounds[-1].join(edges, rounds[-1]["reached"] == edges["source"])
                 .select("start", F.col("target").alias("reached"), (F.col("hops") + 1).alias("hops"))
@@ -188,9 +188,8 @@ def reachability(col_edges: DataFrame, starts: DataFrame | None = None, max_roun
                 .dropDuplicates(["start", "reached"]))
         step = cut_lineage(step)
         if step.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, rounds)
         rounds.append(step)
-    return reduce(DataFrame.unionByName, rounds)
 
 
 def downstream_impact(col_edges: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Declared schema of a person row.
-PEOPLE_SCHEMA = "name STRING, sex STRING"
-
 
 def parse_people(lines: DataFrame, value: str = "value", sep: str = " ") -> DataFrame:
     """Split each line into ``name`` and ``sex``; ``is_valid`` when exactly two non-empty fields."""

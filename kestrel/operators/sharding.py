@@ -16,25 +16,25 @@ from kestrel.operators.ordering import ordinal
 def shard_by_key(df: DataFrame, key: Column, n: int = 2) -> DataFrame:
     """Rows with equal ``key`` share a shard (hash of the key)."""
     shard = F.pmod(F.hash(key), F.lit(n)).cast("int")
-    return df.withColumn("shard", shard).repartition(n, "shard")
+    return df.withColumn("shard", shard).repartitionById(n, "shard")
 
 
 def shard_by_id(df: DataFrame, shard_id: Column, n: int) -> DataFrame:
     """The expression names the shard, taken modulo ``n`` and non-negative."""
-    return df.withColumn("shard", F.pmod(shard_id, F.lit(n)).cast("int")).repartition(n, "shard")
+    return df.withColumn("shard", F.pmod(shard_id, F.lit(n)).cast("int")).repartitionById(n, "shard")
 
 
 def shard_evenly(df: DataFrame, order_cols, n: int = 2) -> DataFrame:
     """Round-robin over ``n`` shards in ``order_cols`` order: sizes differ by at most one."""
     numbered = ordinal(df, order_cols, name="_ord")
     return numbered.withColumn("shard", F.pmod(F.col("_ord") - 1, F.lit(n)).cast("int")) \
-        .drop("_ord").repartition(n, "shard")
+        .drop("_ord").repartitionById(n, "shard")
 
 
 def shard_randomly(df: DataFrame, id_cols, seed: int, n: int = 2) -> DataFrame:
     """A uniform pseudo-random shard from a seeded hash of the row id (stable under retries)."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
-    return df.withColumn("shard", F.pmod(h, F.lit(n)).cast("int")).repartition(n, "shard")
+    return df.withColumn("shard", F.pmod(h, F.lit(n)).cast("int")).repartitionById(n, "shard")
 
 
 def compact_shards(df: DataFrame, n: int = 1) -> DataFrame:

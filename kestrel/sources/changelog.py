@@ -36,7 +36,8 @@ def envelope_lines(envelopes: DataFrame, row_schema: str, key: str = "id", value
 
     ``row_schema`` is the table's row type (e.g. ``"id BIGINT, valuess INT, timess STRING"``).
     Inserts and updates supply every column of the new row; deletes carry the
-    key of the old row. Envelopes with another op, or without a key, are dropped.
+    key of the old row. ``id`` or ``op`` is null for envelopes without a key or a
+    known op; ``split_envelopes`` sets those aside.
     """
     schema = f"op STRING, before STRUCT<{row_schema}>, after STRUCT<{row_schema}>"
     env = envelopes.select("partition", "offset", F.from_json(F.col(value), schema).alias("e"))
@@ -48,4 +49,10 @@ def envelope_lines(envelopes: DataFrame, row_schema: str, key: str = "id", value
                      row[key].cast("bigint").alias("id"),
                      *[row[c].alias(c) for c in others],
                      F.when(op == "D", F.lit(1)).otherwise(F.lit(1 + len(others))).alias("n_fields"))
-    return out.filter(F.col("op").isNotNull() & F.col("id").isNotNull())
+    return out
+
+
+def split_envelopes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable change lines, and the lines that can't be applied for want of an op or a key."""
+    usable = F.col("op").isNotNull() & F.col("id").isNotNull()
+    return lines.filter(usable), lines.filter(~usable)

@@ -1,10 +1,9 @@
-"""Text sources: line files, headerless delimited files, literal rows, number ranges, sockets."""
+"""Text sources: line files, headerless delimited files, number ranges, sockets."""
 
 from __future__ import annotations
 
-from typing import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_text(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
@@ -16,19 +15,16 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = " ",
                    bad_rows: str | None = None) -> DataFrame:
     """Headerless delimited files read with an explicit schema (never inferred).
 
-    With ``bad_rows`` set, malformed lines are written there instead of failing.
+    A malformed line fails the read. With ``bad_rows`` set, such lines are
+    written to that folder as JSON instead, and the others are returned.
     """
-    reader = spark.read.schema(schema).option("sep", sep).option("header", "false")
-    if bad_rows:
-        reader = reader.option("badRecordsPath", bad_rows)
-    else:
-        reader = reader.option("mode", "FAILFAST")
-    return reader.csv(path)
-
-
-def from_values(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small literal table (for parameters such as lookup lists)."""
-    return spark.createDataFrame(list(rows), schema)
+    reader = spark.read.option("sep", sep).option("header", "false")
+    if not bad_rows:
+        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    rows = reader.schema(f"{schema}, _line STRING").option("columnNameOfCorruptRecord", "_line").csv(path)
+    rows.where("_line is not null").select(F.col("_line").alias("value"), F.struct(*rows.columns[:-1]).alias("parsed")) \
+        .write.mode("append").json(bad_rows)
+    return rows.where("_line is null").drop("_line")
 
 
 def number_sequence(spark: SparkSession, lo: int = 1, hi: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,3 +25,13 @@ def table_glob(data_dir: str, name: str) -> str:
     file; ``[t]`` matches the final ``t`` literally.
     """
     return os.path.join(data_dir, f"{name}.parque[t]")
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet folder, or return None if the path doesn't exist; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

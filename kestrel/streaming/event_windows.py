@@ -20,12 +20,12 @@ import os
 import time
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.events import check_messages
 from kestrel.operators.time_windows import seconds, window_bounds
+from kestrel.sources.tables import read_if_there
 from kestrel.streaming.topic import MESSAGE_SCHEMA, file_topic
 
 MARKER_PARTITION = -1
@@ -98,17 +98,19 @@ class MarkedStreamJob:
         control = file_topic(self.spark, self.control)
         return topic.unionByName(control)
 
-    def _control_exists(self) -> bool:
-        try:
-            self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.control)
-            return True
-        except AnalysisException:
-            return False
-
     def run_available(self) -> None:
-        """Process everything landed so far, then stop (resumes from the checkpoint)."""
-        if not self._control_exists():
+        """Process everything landed so far, then stop (resumes from the checkpoint).
+
+        After ``finish`` every new event would count as late, so a further run is an error.
+        """
+        control = read_if_there(self.spark, self.control)
+        if control is None:
             self._land_marker(create_only=True)
+        elif not control.isEmpty():
+            raise RuntimeError(f"the job in {self.checkpoint} is finished; start a new one for further events")
+        self._drain()
+
+    def _drain(self) -> None:
         q = (self.build(self._stream()).writeStream.format("parquet")
              .option("checkpointLocation", self.checkpoint).outputMode("append")
              .trigger(availableNow=True).start(self.sink))
@@ -132,7 +134,7 @@ class MarkedStreamJob:
         no_data = self.spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", "true")
         for _ in range(1 if no_data.lower() == "true" else 2):
             self._land_marker()
-            self.run_available()
+            self._drain()
 
     def result(self) -> DataFrame:
         """Everything the job has emitted so far."""

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import cdc
+from kestrel.sources.tables import read_if_there
 from kestrel.streaming.topic import file_topic, once_per_record
 
 
@@ -41,10 +41,7 @@ class KeyedTableJob:
         self.quarantine = os.path.join(state_dir, "quarantine")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.versions)
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, self.versions)
 
     def table_before(self, batch_id: int) -> DataFrame:
         """The table as left by the newest batch older than ``batch_id``."""

@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import lineage as lg
+from kestrel.sources.tables import read_if_there
 from kestrel.streaming.topic import file_topic
 
 LOG_SCHEMA = "log_offset BIGINT, log_ts TIMESTAMP, record STRING"
@@ -45,10 +45,7 @@ class LineageGraphJob:
         self.quarantine = os.path.join(state_dir, "quarantine")
 
     def _existing(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, path)
 
     def _append_new(self, rows: DataFrame, path: str, key: Sequence[str]) -> None:
         rows = rows.dropDuplicates(list(key))

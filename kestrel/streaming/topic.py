@@ -45,19 +45,13 @@ def starting_offsets_after(topic: str, committed: Mapping[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) + 1 for p, o in committed.items()}})
 
 
-def once_per_record(messages: DataFrame, horizon: str | None = None) -> DataFrame:
+def once_per_record(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a record (same partition and offset).
 
-    Without ``horizon`` every delivered key is remembered in the state store,
-    which is exact however unevenly partitions are consumed. With a horizon
-    (e.g. ``"1 hour"``) keys are forgotten once the arrival-time watermark
-    passes them, which bounds the state but drops records of a partition
-    that lags the others by more than the horizon.
+    Every delivered key is remembered in the state store, which is exact
+    however unevenly partitions are consumed.
     """
-    if horizon is None:
-        return messages.dropDuplicates(["partition", "offset"])
-    return (messages.withWatermark("arrival_ts", horizon)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    return messages.dropDuplicates(["partition", "offset"])
 
 
 def records_after(messages: DataFrame, committed: DataFrame) -> DataFrame:
