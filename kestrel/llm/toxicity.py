@@ -39,7 +39,7 @@ def _words(text: str) -> list[str]:
     return text.lower().split()
 
 
-def toxic_lexicon(sample: DataFrame, least_documents: int = 8, least_share: float = 0.6, most_terms: int = 5000) -> set[str]:
+def toxic_lexicon(sample: DataFrame, least_documents: int = 4, least_share: float = 0.5, most_terms: int = 5000) -> set[str]:
     """Word beginnings whose documents are toxic far more often than not.
 
     A beginning counts once per document. It enters the lexicon if the lower
