@@ -9,8 +9,9 @@ key are confirmed on their full shingle sets.
 
 Texts with equal sets are one node from the start. Within a key, nodes are
 compared with one pivot per round instead of with each other; pairs that are
-connected already need no comparison, and once few others are left they are
-all compared, so no link that matters to the groups is lost.
+connected already need no comparison. A node leaves a key once the shingles
+that it alone has rule out a link there, and once few others are left they
+are all compared, so no link that matters to the groups is lost.
 """
 
 from __future__ import annotations
@@ -125,6 +126,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b")
 
 
+def _still_linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (``key``, ``id``, ``component``) without those that can have no link in their key; adds ``size`` and ``shared``.
+
+    ``shared`` counts the shingles of a set that another member's set has too;
+    no link of the set can rest on more.
+    """
+    here = sets.join(members.select("id").distinct(), "id", "left_semi")
+    single = here.select("id", F.explode("shingles").alias("_s")).groupBy("_s").agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("id")).where("_n = 1")
+    sizes = here.select("id", F.size("shingles").alias("size")).join(single.groupBy("id").agg(F.count(F.lit(1)).alias("_own")), "id", "left") \
+        .select("id", "size", (F.col("size") - F.coalesce("_own", F.lit(0))).alias("shared"))
+    known = members.join(sizes, "id")
+    least = known.groupBy("key").agg(F.min("size").alias("_least"))
+    # the other set has at least _least shingles, and none of those that this one has alone
+    return known.join(least, "key").where(100 * F.col("shared") >= percent * (F.greatest("_least", "shared") + F.col("size") - F.col("shared"))).drop("_least")
+
+
 def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Links between nodes (``id``, ``set_key``, ``n_shingles``, ``signature``) that connect every group of near duplicates."""
     alike = F.count(F.lit(1)).over(Window.partitionBy("key"))
@@ -140,11 +157,12 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         return pairs.distinct().join(a, "a").join(b, "b") \
             .where(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb")).where(differ <= MOST_DIFFERENCES).select("a", "b")
 
-    links, groups, last_open, turn = None, None, None, 0
+    links, last_open, turn = None, None, 0
+    members = keyed.select("key", "id", F.col("id").alias("component"), F.lit(0).alias("size"), F.lit(0).alias("shared"))
     while True:
-        members = keyed.select("key", "id", F.col("id").alias("component")) if groups is None else \
-            keyed.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id"))["id"].alias("pivot"))
+        # pivots are the members with the fewest shingles of their own, as those have the most links
+        central = F.struct(F.col("size") - F.col("shared"), F.xxhash64("id", F.lit(turn)), "id")
+        parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min(central)["id"].alias("pivot"))
         keys = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("_same"), F.count(F.lit(1)).alias("_parts"),
                                         F.max(F.struct("n", F.xxhash64("pivot", F.lit(turn)), "pivot", "component")).alias("_top")).where("_parts > 1")
         keys = stored(keys.select("key", "n", ((F.col("n") * F.col("n") - F.col("_same")) / 2).alias("open"),
@@ -153,17 +171,21 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         if not still_open:
             return links
         finish = still_open <= 4 * n or (last_open is not None and still_open > 0.9 * last_open)
-        left = members.join(keys, "key")
         if finish:
-            other = members.select("key", F.col("id").alias("b"), F.col("component").alias("_other"))
-            pairs = left.select("key", F.col("id").alias("a"), "component").join(other, "key").where("component != _other and a < b").select("a", "b")
+            a, b = (members.select("key", F.col("id").alias(c), F.col("component").alias(f"_of{c}"), F.col("size").alias(f"_n{c}"),
+                                   F.col("shared").alias(f"_s{c}")) for c in "ab")
+            most = F.least("_sa", "_sb")
+            pairs = a.join(keys.select("key"), "key").join(b, "key").where("_ofa != _ofb and a < b") \
+                .where(100 * most >= percent * (F.col("_na") + F.col("_nb") - most)).select("a", "b")
         else:
-            pairs = left.where("component != _of").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+            pairs = members.join(keys, "key").where("component != _of").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         found = _confirmed(sifted(pairs), sets, percent)
         links = stored(found if links is None else links.unionByName(found), "near-duplicate-links")
         if finish:
             return links
         groups = stored(connected_components(links), "near-duplicate-groups")
+        grouped = members.join(keys.select("key"), "key").select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        members = stored(_still_linkable(grouped, sets, percent), "near-duplicate-members")
         last_open, turn = still_open, turn + 1
 
 

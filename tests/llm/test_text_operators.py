@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -82,6 +83,27 @@ def test_near_duplicates(docs, texts):
         assert (got[i]["n_shingles"], got[i]["component_id"], got[i]["kept"]) == (len(s), group[i], group[i] == i), i
 
 
+def test_near_duplicates_in_one_large_group(spark):
+    """Copies of one text with 0 to 9 changed words: many pairs lie close to the threshold on either side."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(260):
+        words = list(base)
+        for i in rng.sample(range(120), rng.randrange(10)):
+            words[i] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = by_id(near_duplicates.near_duplicates(documents(spark, texts)))
+    assert len(set(group)) > 1
+    assert [got[i]["component_id"] for i in range(len(texts))] == group
+
+
 def test_text_statistics(docs, texts):
     got = by_id(decision_lists.apply_rules(docs, []))
     for i, t in enumerate(texts):
