@@ -170,7 +170,8 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         n, still_open = keys.agg(F.sum("n"), F.sum("open")).first()
         if not still_open:
             return links
-        finish = still_open <= 4 * n or (last_open is not None and still_open > 0.9 * last_open)
+        # comparing all that is left costs less than further pivots once those settle under two thirds
+        finish = still_open <= 4 * n or (last_open is not None and 3 * still_open > last_open)
         if finish:
             a, b = (members.select("key", F.col("id").alias(c), F.col("component").alias(f"_of{c}"), F.col("size").alias(f"_n{c}"),
                                    F.col("shared").alias(f"_s{c}")) for c in "ab")
