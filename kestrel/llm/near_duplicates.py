@@ -7,11 +7,11 @@ of a chunk becomes an index key and such a pair always shares one. At a
 similarity of 0.75 the expected difference is 12 places. Pairs that share a
 key are confirmed on their full shingle sets.
 
-Texts with equal sets are one node from the start. Within a key, nodes are
-compared with one pivot per round instead of with each other; pairs that are
-connected already need no comparison. A node leaves a key once the shingles
-that it alone has rule out a link there, and once few others are left they
-are all compared, so no link that matters to the groups is lost.
+Texts with equal sets are one node from the start. Where few nodes share a
+key, all of them are compared. In a crowded key they are compared with one
+pivot, which connects most of a group of near copies; links of the others are
+then found over the shingles that set them apart from the pivot. So no link
+that matters to the groups is lost, and no group is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SHINGLE = 5
 CHUNKS, PER_CHUNK, ERRORS = 6, 8, 2
 #: places in which a similar pair can differ; at a similarity of 0.75 the chance of more is below 1 in 10,000
 MOST_DIFFERENCES = 24
+#: in a key of up to so many nodes all are compared with each other, in a larger one with a pivot first
+FEW = 4
 _SEEDS = mix(np.arange(1, CHUNKS * PER_CHUNK + 1, dtype=U64) * U64(0xD1342543DE82EF95)) | U64(1)
 
 
@@ -126,68 +128,75 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b")
 
 
-def _still_linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` (``key``, ``id``, ``component``) without those that can have no link in their key; adds ``size`` and ``shared``.
+def _against_pivots(keyed: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the members of crowded keys with one pivot a key: ``pivot``, ``id``, ``near`` (linked) and the member's ``rare`` and ``common`` shingles.
 
-    ``shared`` counts the shingles of a set that another member's set has too;
-    no link of the set can rest on more.
+    Pivots are the members whose signature agrees most with all others, so they
+    lie in the middle of a group, and keys of one group tend to share one. ``common`` are the shingles shared with the pivot.
+    Only as many shingles are kept as two linked sets can differ in, and one
+    more, ``rare`` ones first: linked sets have one of these in common.
     """
-    here = sets.join(members.select("id").distinct(), "id", "left_semi")
-    single = here.select("id", F.explode("shingles").alias("_s")).groupBy("_s").agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("id")).where("_n = 1")
-    sizes = here.select("id", F.size("shingles").alias("size")).join(single.groupBy("id").agg(F.count(F.lit(1)).alias("_own")), "id", "left") \
-        .select("id", "size", (F.col("size") - F.coalesce("_own", F.lit(0))).alias("shared"))
-    known = members.join(sizes, "id")
-    least = known.groupBy("key").agg(F.min("size").alias("_least"))
-    # the other set has at least _least shingles, and none of those that this one has alone
-    return known.join(least, "key").where(100 * F.col("shared") >= percent * (F.greatest("_least", "shared") + F.col("size") - F.col("shared"))).drop("_least")
+    minima = nodes.join(keyed.select("id").distinct(), "id", "left_semi").select("id", F.posexplode("signature").alias("_place", "_least"))
+    alike = minima.groupBy("_place", "_least").agg(F.count(F.lit(1)).alias("_n"))
+    met = minima.join(alike, ["_place", "_least"]).groupBy("id").agg(F.sum("_n").alias("_met"))
+    tops = keyed.join(met, "id").groupBy("key").agg(F.max(F.struct("_met", F.xxhash64("id"), "id")).alias("top"))
+    seen = stored(keyed.join(tops, "key").select("id", "top").distinct(), "near-duplicate-tops")
+    # a key's top member gives way to the best one that it meets in any of its keys
+    best = seen.groupBy("id").agg(F.max("top").alias("_best"))
+    pairs = seen.join(best.select(F.col("id").alias("_top"), "_best"), F.col("top.id") == F.col("_top")) \
+        .select(F.col("_best.id").alias("pivot"), F.col("_best._met").alias("met"), "id").where("id != pivot").distinct()
+    both = pairs.join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("_pivot")), "pivot").join(sets, "id") \
+        .select("pivot", "met", "id", F.size("shingles").alias("size"), F.size("_pivot").alias("_size"),
+                F.array_intersect("shingles", "_pivot").alias("common"), F.array_except("shingles", "_pivot").alias("rare"))
+    # sets a and b are linked if they share at least percent / (100 + percent) of |a| + |b|
+    near = (100 + percent) * F.size("common") >= percent * (F.col("size") + F.col("_size"))
+    most = F.floor((100 - percent) * F.col("size") / 100).cast("int") + 1
+    return both.select("pivot", "met", "id", "size", near.alias("near"), (F.col("size") < F.col("_size")).alias("small"),
+                       F.slice(F.array_sort("rare"), 1, most).alias("rare"), F.size("rare").alias("n_rare"),
+                       F.slice(F.array_sort("common"), 1, F.greatest(most - F.size("rare"), F.lit(0))).alias("common"))
+
+
+def _beside_pivots(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one pivot that may be linked though not both are linked to the pivot.
+
+    A set that is not linked to the pivot shares too little with it to be
+    linked, by such shingles alone, to any set of the pivot's size or more. So
+    pairs meet on shingles that the pivot lacks, and on the pivot's own only
+    where the second set is smaller than the pivot. The place of a shingle in
+    the order of each set bounds what the two can share from there on. Sets
+    that one pivot connects already, be it that of another key, are left out.
+    """
+    linked = compared.where("near").select("id", "met", "pivot").unionByName(compared.select(F.col("pivot").alias("id"), "met", "pivot"))
+    homes = linked.groupBy("id").agg(F.max(F.struct("met", "pivot"))["pivot"].alias("home"))
+    compared = compared.join(homes, "id", "left").withColumn("home", F.coalesce("home", "id"))
+    rare = F.transform("rare", lambda s, i: F.struct(s.alias("shingle"), (F.col("size") - i).alias("rest"), F.lit(False).alias("pivotal")))
+    common = F.transform("common", lambda s, i: F.struct(s.alias("shingle"), (F.col("size") - F.col("n_rare") - i).alias("rest"), F.lit(True).alias("pivotal")))
+    placed = compared.select("pivot", "id", "home", "size", "near", "small", F.explode(
+        F.when(F.col("near") & ~F.col("small"), rare).otherwise(F.concat(rare, common))).alias("_at")).select("*", "_at.*").drop("_at")
+    a = placed.where("not near").select("pivot", "shingle", F.col("id").alias("a"), F.col("size").alias("_na"), F.col("rest").alias("_ra"), F.col("home").alias("_ha"))
+    b = placed.where("small or not pivotal").select("pivot", "shingle", F.col("id").alias("b"), F.col("size").alias("_nb"), F.col("rest").alias("_rb"), F.col("home").alias("_hb"), "near")
+    return a.join(b, ["pivot", "shingle"]).where("(near or a < b) and _ha != _hb") \
+        .where((100 + percent) * F.least("_ra", "_rb") >= percent * (F.col("_na") + F.col("_nb"))) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Links between nodes (``id``, ``set_key``, ``n_shingles``, ``signature``) that connect every group of near duplicates."""
     alike = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    keyed = stored(_index_keys(nodes).withColumn("_n", alike).where("_n > 1").drop("_n"), "near-duplicate-keys")
+    keyed = stored(_index_keys(nodes).withColumn("n", alike).where("n > 1"), "near-duplicate-keys")
     candidates = nodes.join(keyed.select("id").distinct(), "id", "left_semi")
     sets = stored(_sets_of(docs, candidates.select("id", "set_key")), "near-duplicate-sets")
-    facts = nodes.select("id", "n_shingles", "signature")
-
-    def sifted(pairs: DataFrame) -> DataFrame:
-        """Drop repeated pairs and those that differ too much in size or signature."""
-        a, b = (facts.select(F.col("id").alias(c), F.col("n_shingles").alias(f"_n{c}"), F.col("signature").alias(f"_s{c}")) for c in "ab")
-        differ = F.size(F.filter(F.arrays_zip("_sa", "_sb"), lambda p: p["_sa"] != p["_sb"]))
-        return pairs.distinct().join(a, "a").join(b, "b") \
-            .where(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb")).where(differ <= MOST_DIFFERENCES).select("a", "b")
-
-    links, last_open, turn = None, None, 0
-    members = keyed.select("key", "id", F.col("id").alias("component"), F.lit(0).alias("size"), F.lit(0).alias("shared"))
-    while True:
-        # pivots are the members with the fewest shingles of their own, as those have the most links
-        central = F.struct(F.col("size") - F.col("shared"), F.xxhash64("id", F.lit(turn)), "id")
-        parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min(central)["id"].alias("pivot"))
-        keys = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("_same"), F.count(F.lit(1)).alias("_parts"),
-                                        F.max(F.struct("n", F.xxhash64("pivot", F.lit(turn)), "pivot", "component")).alias("_top")).where("_parts > 1")
-        keys = stored(keys.select("key", "n", ((F.col("n") * F.col("n") - F.col("_same")) / 2).alias("open"),
-                                  F.col("_top.pivot").alias("pivot"), F.col("_top.component").alias("_of")), "near-duplicate-open")
-        n, still_open = keys.agg(F.sum("n"), F.sum("open")).first()
-        if not still_open:
-            return links
-        # comparing all that is left costs less than further pivots once those settle under two thirds
-        finish = still_open <= 4 * n or (last_open is not None and 3 * still_open > last_open)
-        if finish:
-            a, b = (members.select("key", F.col("id").alias(c), F.col("component").alias(f"_of{c}"), F.col("size").alias(f"_n{c}"),
-                                   F.col("shared").alias(f"_s{c}")) for c in "ab")
-            most = F.least("_sa", "_sb")
-            pairs = a.join(keys.select("key"), "key").join(b, "key").where("_ofa != _ofb and a < b") \
-                .where(100 * most >= percent * (F.col("_na") + F.col("_nb") - most)).select("a", "b")
-        else:
-            pairs = members.join(keys, "key").where("component != _of").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        found = _confirmed(sifted(pairs), sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "near-duplicate-links")
-        if finish:
-            return links
-        groups = stored(connected_components(links), "near-duplicate-groups")
-        grouped = members.join(keys.select("key"), "key").select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        members = stored(_still_linkable(grouped, sets, percent), "near-duplicate-members")
-        last_open, turn = still_open, turn + 1
+
+    few = keyed.where(F.col("n") <= FEW)
+    pairs = few.select("key", F.col("id").alias("a")).join(few.select("key", F.col("id").alias("b")), "key").where("a < b").select("a", "b").distinct()
+    a, b = (nodes.select(F.col("id").alias(c), F.col("n_shingles").alias(f"_n{c}"), F.col("signature").alias(f"_s{c}")) for c in "ab")
+    differ = F.size(F.filter(F.arrays_zip("_sa", "_sb"), lambda p: p["_sa"] != p["_sb"]))
+    pairs = pairs.join(a, "a").join(b, "b") \
+        .where(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb")).where(differ <= MOST_DIFFERENCES).select("a", "b")
+
+    compared = stored(_against_pivots(keyed.where(F.col("n") > FEW), nodes, sets, percent), "near-duplicate-pivots")
+    rest = pairs.unionByName(_beside_pivots(compared, percent)).distinct()
+    return compared.where("near").select(F.col("pivot").alias("a"), F.col("id").alias("b")).unionByName(_confirmed(rest, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -204,11 +213,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("_node")) \
         .select("set_key", F.col("_node.doc_id").alias("id"), "_node.n_shingles", "_node.signature")
     nodes = stored(nodes, "near-duplicate-nodes")
-    links = _links(docs, nodes, percent)
-    same_set = nodes.select("set_key", F.col("id").alias("_node"))
-    if links is not None:
-        groups = connected_components(links)
-        same_set = same_set.join(groups, same_set["_node"] == groups["id"], "left").select("set_key", F.coalesce("component", "_node").alias("_node"))
+    groups = connected_components(_links(docs, nodes, percent))
+    same_set = nodes.select("set_key", F.col("id").alias("_node")).join(groups, F.col("_node") == groups["id"], "left") \
+        .select("set_key", F.coalesce("component", "_node").alias("_node"))
     return sketches.join(same_set, "set_key", "left") \
         .withColumn("component_id", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("_node")).otherwise(F.col("doc_id"))) \
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
