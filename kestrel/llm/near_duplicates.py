@@ -128,6 +128,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b")
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each pair of ``pivot`` and ``id`` with what the two sets share and what only the second has."""
+    both = pairs.join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("_pivot")), "pivot").join(sets, "id") \
+        .select("pivot", "met", "id", F.size("shingles").alias("size"), F.size("_pivot").alias("_size"),
+                F.array_intersect("shingles", "_pivot").alias("common"), F.array_except("shingles", "_pivot").alias("rare"))
+    # sets a and b are linked if they share at least percent / (100 + percent) of |a| + |b|
+    near = (100 + percent) * F.size("common") >= percent * (F.col("size") + F.col("_size"))
+    most = F.floor((100 - percent) * F.col("size") / 100).cast("int") + 1
+    return both.select("pivot", "met", "id", "size", near.alias("near"), (F.col("size") < F.col("_size")).alias("small"),
+                       F.slice(F.array_sort("rare"), 1, most).alias("rare"), F.size("rare").alias("n_rare"), F.size("common").alias("n_common"), F.col("_size").alias("n_pivot"),
+                       F.slice(F.array_sort("common"), 1, F.greatest(most - F.size("rare"), F.lit(0))).alias("common"))
+
+
+def _centred(compared: DataFrame) -> DataFrame:
+    """Pairs of ``pivot`` and ``id`` in which the member with most of its group's usual shingles replaces the pivot.
+
+    A pivot that lacks a shingle which most members have would leave that
+    shingle to tell members apart. Shingles are usual if half of the group has them.
+    """
+    own = compared.select("pivot", "id", F.explode("rare").alias("_s"))
+    half = compared.groupBy("pivot").agg((F.count(F.lit(1)) / 2).alias("_half"))
+    usual = own.groupBy("pivot", "_s").agg(F.count(F.lit(1)).alias("_n")).join(half, "pivot").where("_n >= _half").select("pivot", "_s")
+    more = own.join(usual, ["pivot", "_s"]).groupBy("pivot", "id").agg(F.count(F.lit(1)).alias("_more"))
+    members = compared.select("pivot", "met", "id", "n_common").unionByName(
+        compared.select("pivot", "met", F.col("pivot").alias("id"), F.col("n_pivot").alias("n_common")).distinct())
+    centres = members.join(more, ["pivot", "id"], "left").groupBy("pivot") \
+        .agg(F.max(F.struct(F.col("n_common") + F.coalesce("_more", F.lit(0)), F.col("id") != F.col("pivot"), "id"))["id"].alias("_centre"))
+    return members.join(centres, "pivot").where("id != _centre").select(F.col("_centre").alias("pivot"), "met", "id") \
+        .groupBy("pivot", "id").agg(F.max("met").alias("met"))
+
+
 def _against_pivots(keyed: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the members of crowded keys with one pivot a key: ``pivot``, ``id``, ``near`` (linked) and the member's ``rare`` and ``common`` shingles.
 
@@ -145,15 +176,8 @@ def _against_pivots(keyed: DataFrame, nodes: DataFrame, sets: DataFrame, percent
     best = seen.groupBy("id").agg(F.max("top").alias("_best"))
     pairs = seen.join(best.select(F.col("id").alias("_top"), "_best"), F.col("top.id") == F.col("_top")) \
         .select(F.col("_best.id").alias("pivot"), F.col("_best._met").alias("met"), "id").where("id != pivot").distinct()
-    both = pairs.join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("_pivot")), "pivot").join(sets, "id") \
-        .select("pivot", "met", "id", F.size("shingles").alias("size"), F.size("_pivot").alias("_size"),
-                F.array_intersect("shingles", "_pivot").alias("common"), F.array_except("shingles", "_pivot").alias("rare"))
-    # sets a and b are linked if they share at least percent / (100 + percent) of |a| + |b|
-    near = (100 + percent) * F.size("common") >= percent * (F.col("size") + F.col("_size"))
-    most = F.floor((100 - percent) * F.col("size") / 100).cast("int") + 1
-    return both.select("pivot", "met", "id", "size", near.alias("near"), (F.col("size") < F.col("_size")).alias("small"),
-                       F.slice(F.array_sort("rare"), 1, most).alias("rare"), F.size("rare").alias("n_rare"),
-                       F.slice(F.array_sort("common"), 1, F.greatest(most - F.size("rare"), F.lit(0))).alias("common"))
+    first = stored(_compared(pairs, sets, percent), "near-duplicate-pivots")
+    return _compared(_centred(first), sets, percent)
 
 
 def _beside_pivots(compared: DataFrame, percent: int) -> DataFrame:
