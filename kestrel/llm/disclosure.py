@@ -1,10 +1,10 @@
-"""Finding personal data, and the words around it that give it away.
+"""Finding personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Words next to such an entity are then weighed by information: if a word's
-occurrences in the corpus nearly always stand beside one and the same entity,
-in several independent contexts, the word reveals the entity even after it has
-been masked, and it is masked too.
+The words of the texts that hold such an entity are then weighed by information:
+if nearly all documents with a word hold one and the same entity, in several
+different texts, the word reveals the entity even after it has been masked, and
+it is masked too.
 """
 
 from __future__ import annotations
@@ -63,78 +63,113 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _beside(text: str, start: int, end: int, reach: int) -> list[tuple[str, int, int]]:
-    """The ``reach`` words on either side of a span."""
-    width = 24 * reach
-    left = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text, max(0, start - width), start)][-reach:]
-    right = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text, end, min(len(text), end + width))][:reach]
-    return left + right
+def _outside(length: int, found: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a text that no entity covers."""
+    done = 0
+    for start, end in sorted((a, b) for _, a, b in found):
+        if start > done:
+            yield done, start
+        done = max(done, end)
+    yield done, length
+
 
+def _scan(docs: DataFrame) -> DataFrame:
+    """One pass over the texts: a row per document, and rows that count per task how many documents hold a word.
 
-def _scan(docs: DataFrame, reach: int) -> DataFrame:
-    """One pass over the texts: a row per document, and rows that count words per task."""
+    Documents with entities also list all their words outside these.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
-        schema = pa.schema([("doc_id", docs_type), ("text_key", pa.int64()), ("spans", pa.list_(span)), ("beside", pa.list_(near)),
-                            ("word", pa.string()), ("n", pa.int64())])
+
+        def rows(ids: pa.Array, keys: pa.Array, texts: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array(c, t) for c, t in zip(zip(*texts, strict=True), (pa.list_(span), strings, strings, places, places), strict=True)]
+            none = pa.nulls(len(texts))
+            return pa.RecordBatch.from_arrays([ids, keys, *columns, none.cast(pa.string()), none.cast(pa.int64())], schema=schema)
 
         def counted() -> pa.RecordBatch:
-            none, k = [None] * len(counts), len(counts)
-            out = pa.RecordBatch.from_arrays([pa.array(none, docs_type), pa.array(none, pa.int64()), pa.array(none, pa.list_(span)),
-                                              pa.array(none, pa.list_(near)), pa.array(list(counts), pa.string()),
-                                              pa.array(list(counts.values()), pa.int64())], schema=schema) if k else None
+            none = pa.nulls(len(counts))
+            out = pa.RecordBatch.from_arrays([*(none.cast(f.type) for f in list(schema)[:-2]), pa.array(list(counts), pa.string()),
+                                              pa.array(list(counts.values()), pa.int64())], schema=schema)
             counts.clear()
             return out
 
         for batch in batches:
-            spans, beside = [], []
-            for text in batch["text"].to_pylist():
-                text = text or ""
-                counts.update(_WORD.findall(text.lower()))
+            first, n_words, texts = 0, 0, []
+            for i, text in enumerate(batch["text"]):
+                text = text.as_py() or ""
                 found = find_entities(text)
-                spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-                beside.append([{"word": w, "start": a, "end": b, "entity": text[s:e]} for _, s, e in found for w, a, b in _beside(text, s, e, reach)])
-            none = pa.nulls(len(spans))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(spans, pa.list_(span)), pa.array(beside, pa.list_(near)),
-                                              none.cast(pa.string()), none.cast(pa.int64())], schema=schema)
-            if len(counts) > 500_000:
-                yield counted()
+                if found:
+                    at = [m for a, b in _outside(len(text), found) for m in _WORD.finditer(text, a, b)]
+                    words = [m[0].lower() for m in at]
+                    texts.append(([{"kind": k, "start": a, "end": b} for k, a, b in found], list({text[a:b] for _, a, b in found}),
+                                  words, [m.start() for m in at], [m.end() for m in at]))
+                    counts.update(set(words))
+                    n_words += len(words)
+                else:
+                    texts.append(([], None, None, None, None))
+                    counts.update({w.lower() for w in set(_WORD.findall(text))})
+                if n_words > 200_000 or i + 1 == batch.num_rows:
+                    yield rows(batch["doc_id"][first:i + 1], batch["text_key"][first:i + 1], texts)
+                    first, n_words, texts = i + 1, 0, []
+                if len(counts) > 500_000:
+                    yield counted()
         if counts:
             yield counted()
 
     from pyspark.sql.pandas.types import to_arrow_type
-    docs_type = to_arrow_type(docs.schema["doc_id"].dataType)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    near = pa.struct([("word", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("entity", pa.string())])
+    strings, places = pa.list_(pa.string()), pa.list_(pa.int32())
+    schema = pa.schema([("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), ("text_key", pa.int64()), ("spans", pa.list_(span)), ("entities", strings),
+                        ("words", strings), ("starts", places), ("ends", places), ("word", pa.string()), ("n", pa.int64())])
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        scan, f"doc_id {kind}, text_key bigint, spans array<struct<kind string, start int, end int>>, "
-              "beside array<struct<word string, start int, end int, entity string>>, word string, n bigint")
-
-
-def personal_spans(docs: DataFrame, reach: int = 3, least_texts: int = 3, least_share: float = 0.8) -> DataFrame:
+        scan, f"doc_id {kind}, text_key bigint, spans array<struct<kind string, start int, end int>>, entities array<string>, "
+              "words array<string>, starts array<int>, ends array<int>, word string, n bigint")
+
+
+def _terms(scan: DataFrame, least_texts: int, least_share: float) -> DataFrame:
+    """``text_key`` and ``_terms``, the spans of all words that reveal an entity of the text."""
+    holding = scan.where("size(entities) > 0")
+    held = holding.select("text_key", F.explode("entities").alias("entity")).groupBy("entity", "text_key").agg(F.count(F.lit(1)).alias("_copies"))
+    # entities of the very same texts can't be told apart by words, so a list of addresses counts as one
+    same_texts = F.xxhash64(F.count(F.lit(1)), F.bit_xor("text_key"), F.bit_xor(F.xxhash64("text_key")))
+    groups = held.groupBy("entity").agg(same_texts.alias("group"), F.count(F.lit(1)).alias("_texts"), F.sum("_copies").alias("_held")) \
+        .where(F.col("_texts") >= least_texts)
+    of_text = held.join(groups, "entity").groupBy("text_key").agg(F.first("_copies").alias("_copies"), F.collect_set("group").alias("groups"))
+    texts = holding.select("text_key", "words", "starts", "ends").join(of_text, "text_key").dropDuplicates(["text_key"])
+
+    together = texts.select("_copies", "groups", F.explode(F.array_distinct("words")).alias("word")) \
+        .select("word", "_copies", F.explode("groups").alias("group")).groupBy("word", "group") \
+        .agg(F.count(F.lit(1)).alias("_texts"), F.sum("_copies").alias("_together")).where(F.col("_texts") >= least_texts)
+    totals = scan.where("word is not null").select("word", "n").join(together.select("word").distinct(), "word", "left_semi") \
+        .groupBy("word").agg(F.sum("n").alias("_total"))
+    corpus = scan.agg(F.count_if(F.col("word").isNull()).alias("_documents"), F.approx_count_distinct("word").alias("_words"))
+    # by chance alone, fewer than one word of the corpus would meet the entity this often
+    telling = together.join(totals, "word").where(F.col("_together") >= least_share * F.col("_total")) \
+        .join(groups.select("group", "_held").distinct(), "group").crossJoin(F.broadcast(corpus)) \
+        .where(F.col("_texts") * F.log2(F.col("_documents") / F.col("_held")) > F.log2(F.col("_words"))) \
+        .groupBy("word").agg(F.collect_set("group").alias("_told"))
+    return texts.select("text_key", "groups", F.explode(F.arrays_zip("words", "starts", "ends")).alias("_at")) \
+        .select("text_key", "groups", F.col("_at.words").alias("word"), F.col("_at.starts").alias("start"), F.col("_at.ends").alias("end")) \
+        .join(telling, "word").where(F.arrays_overlap("groups", "_told")) \
+        .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("_terms"))
+
+
+def personal_spans(docs: DataFrame, least_texts: int = 3, least_share: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key`` (hash of the text) and ``spans`` (kind, start, end) of every document.
 
-    Pattern spans come first, by kind and start; then ``term`` spans: words
-    within ``reach`` words of an entity that stand beside this very entity in
-    at least ``least_share`` of all their occurrences in the corpus, and do so
-    in at least ``least_texts`` different texts. Null texts have no spans.
+    Pattern spans come first, by kind and start; then ``term`` spans: every use
+    of a word that reveals an entity of the text, however far away it stands. A
+    word does if at least ``least_share`` of the documents that hold it hold
+    this entity too, among them ``least_texts`` different texts, and if that is
+    more than chance, as it isn't for an address that stands below most texts.
+    Null texts have no spans.
     """
-    scan = stored(_scan(docs, reach), "personal-spans")
+    scan = stored(_scan(docs), "personal-spans")
     documents = scan.where("word is null").select("doc_id", "text_key", "spans")
-    beside = scan.where("word is null").select("doc_id", "text_key", F.explode("beside").alias("at")).select("doc_id", "text_key", "at.*")
-    # the texts that tell of a word and an entity together are counted by hash, so copies count once
-    together = beside.groupBy("word", "entity", "text_key").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("word", "entity").agg(F.sum("n").alias("_together"), F.count(F.lit(1)).alias("_texts")).where(F.col("_texts") >= least_texts)
-    totals = scan.where("word is not null").select("word", "n").join(together.select("word").distinct(), "word", "left_semi") \
-        .groupBy("word").agg(F.sum("n").alias("_total"))
-    telling = together.join(totals, "word").where(F.col("_together") >= least_share * F.col("_total")).select("word", "entity")
-    terms = beside.join(telling, ["word", "entity"]).groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("_terms"))
-    same = documents["doc_id"].eqNullSafe(terms["doc_id"]) & (documents["text_key"] == terms["text_key"])
-    return documents.join(terms, same, "left").select(
-        documents["doc_id"], documents["text_key"], F.concat("spans", F.coalesce("_terms", F.array().cast(documents.schema["spans"].dataType))).alias("spans"))
+    return documents.join(_terms(scan, least_texts, least_share), "text_key", "left").select(
+        "doc_id", "text_key", F.concat("spans", F.coalesce("_terms", F.array().cast(documents.schema["spans"].dataType))).alias("spans"))
 
 
 def span_report(spans: DataFrame) -> DataFrame:

@@ -161,6 +161,24 @@ def test_revealing_terms_are_masked(spark):
     assert report[0]["base_sha256"] == hashlib.sha256(b"email:26:42").hexdigest()
 
 
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    # made-up people and addresses
+    filler = "and then a good many other things were said before the end of this long day"
+    texts = [f"Wilhelmina wrote part{i}. {filler} mail w.h@mail.example {filler} Yours, WILHELMINA" for i in range(4)]
+    texts += [f"{filler} {i}. Yours, who wrote part of this mail" for i in range(30)]
+    clean = by_id(disclosure.sanitise(documents(spark, texts)))
+    for i in range(4):
+        assert clean[i]["text"] == f"[TERM] wrote part{i}. {filler} mail [EMAIL] {filler} Yours, [TERM]"
+    assert all(clean[i]["text"] == texts[i] for i in range(4, len(texts)))
+
+
+def test_an_address_below_all_texts_reveals_no_words(spark):
+    # a made-up address
+    texts = [f"some words of text {i} contact info@site.example" for i in range(20)]
+    clean = by_id(disclosure.sanitise(documents(spark, texts)))
+    assert [clean[i]["text"] for i in range(20)] == [t.replace("info@site.example", "[EMAIL]") for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
