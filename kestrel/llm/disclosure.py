@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 The words of the texts that hold such an entity are then weighed by information:
 if nearly all documents with a word hold one and the same entity, in several
 different texts, the word reveals the entity even after it has been masked, and
-it is masked too.
+it is masked too. So is a word that gives away a mail domain or a network, whose
+single addresses may never recur.
 """
 
 from __future__ import annotations
@@ -63,6 +64,15 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _named(kind: str, entity: str) -> list[str]:
+    """What a word can reveal of an entity: itself, and the mail domain or the network (its first three numbers) that it is part of."""
+    if kind == "email":
+        return [entity, entity[entity.index("@"):].lower()]
+    if kind == "ip":
+        return [entity, ".".join(str(int(p)) for p in entity.split(".")[:3]) + ".*"]
+    return [entity]
+
+
 def _outside(length: int, found: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
     """The parts of a text that no entity covers."""
     done = 0
@@ -103,7 +113,7 @@ def _scan(docs: DataFrame) -> DataFrame:
                 if found:
                     at = [m for a, b in _outside(len(text), found) for m in _WORD.finditer(text, a, b)]
                     words = [m[0].lower() for m in at]
-                    texts.append(([{"kind": k, "start": a, "end": b} for k, a, b in found], list({text[a:b] for _, a, b in found}),
+                    texts.append(([{"kind": k, "start": a, "end": b} for k, a, b in found], list({e for k, a, b in found for e in _named(k, text[a:b])}),
                                   words, [m.start() for m in at], [m.end() for m in at]))
                     counts.update(set(words))
                     n_words += len(words)
@@ -142,8 +152,7 @@ def _terms(scan: DataFrame, least_texts: int, least_share: float) -> DataFrame:
     together = texts.select("_copies", "groups", F.explode(F.array_distinct("words")).alias("word")) \
         .select("word", "_copies", F.explode("groups").alias("group")).groupBy("word", "group") \
         .agg(F.count(F.lit(1)).alias("_texts"), F.sum("_copies").alias("_together")).where(F.col("_texts") >= least_texts)
-    totals = scan.where("word is not null").select("word", "n").join(together.select("word").distinct(), "word", "left_semi") \
-        .groupBy("word").agg(F.sum("n").alias("_total"))
+    totals = scan.where("word is not null").groupBy("word").agg(F.sum("n").alias("_total"))
     corpus = scan.agg(F.count_if(F.col("word").isNull()).alias("_documents"), F.approx_count_distinct("word").alias("_words"))
     # by chance alone, fewer than one word of the corpus would meet the entity this often
     telling = together.join(totals, "word").where(F.col("_together") >= least_share * F.col("_total")) \
@@ -160,8 +169,8 @@ def personal_spans(docs: DataFrame, least_texts: int = 3, least_share: float = 0
     """``doc_id``, ``text_key`` (hash of the text) and ``spans`` (kind, start, end) of every document.
 
     Pattern spans come first, by kind and start; then ``term`` spans: every use
-    of a word that reveals an entity of the text, however far away it stands. A
-    word does if at least ``least_share`` of the documents that hold it hold
+    of a word that reveals an entity of the text, or its mail domain or network,
+    however far away it stands. A word does if at least ``least_share`` of the documents that hold it hold
     this entity too, among them ``least_texts`` different texts, and if that is
     more than chance, as it isn't for an address that stands below most texts.
     Null texts have no spans.

@@ -172,6 +172,16 @@ def test_revealing_terms_are_masked_wherever_they_stand(spark):
     assert all(clean[i]["text"] == texts[i] for i in range(4, len(texts)))
 
 
+def test_terms_that_reveal_a_domain_or_network(spark):
+    # made-up firms and addresses, none of which stands in two texts
+    texts = [f"ask Quillworks about it by user{i}@quill.example today" for i in range(4)] + [f"ask about it today, Borealis runs 10.20.30.{i}" for i in range(4)]
+    texts += [f"ask about it today, she runs by number {i}" for i in range(30)]
+    clean = by_id(disclosure.sanitise(documents(spark, texts)))
+    for i in range(4):
+        assert clean[i]["text"] == "ask [TERM] about it by [EMAIL] today"
+        assert clean[i + 4]["text"] == "ask about it today, [TERM] runs [IP]"
+
+
 def test_an_address_below_all_texts_reveals_no_words(spark):
     # a made-up address
     texts = [f"some words of text {i} contact info@site.example" for i in range(20)]
