@@ -2,9 +2,10 @@
 
 Every source gets a target number of words. A document first gets as many
 whole copies as the target holds times its source; the words still missing
-are drawn without replacement: each document's random odds are divided by its
-inclusion odds and the smallest ranks are taken until the source's words are
-used up (Pareto order sampling, fixed size, unequal probabilities).
+are drawn without replacement, with a chance in proportion to a document's
+size: each document's random odds are divided by its inclusion odds and the
+smallest ranks are taken until the source's words are used up (Pareto order
+sampling, fixed size, unequal probabilities).
 """
 
 from __future__ import annotations
@@ -52,6 +53,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_c
         F.least("_most", F.coalesce(F.col("_common") * F.col("_weight"), "_most")).alias("target"))
 
 
+def _chance_per_word(fitting: DataFrame) -> DataFrame:
+    """``_source_no`` and ``_per_word``: by a chance of this times its size, at most 1, the documents give the missing words on average.
+
+    Documents from some size on are certain. That size is the first one, from
+    the largest down, at which the others' chance doesn't exceed 1; there is
+    none where all documents are needed.
+    """
+    smaller = Window.partitionBy("_source_no").orderBy("size")
+    larger = F.sum("_all").over(Window.partitionBy("_source_no")) - F.sum("_all").over(smaller)
+    return fitting.groupBy("_source_no", "size").agg(F.sum("size").cast("double").alias("_all"), F.first("_missing").alias("_missing")) \
+        .withColumn("_per_word", (F.col("_missing") - larger) / F.sum(F.col("_all") * F.col("size")).over(smaller)) \
+        .where(F.col("_per_word") * F.col("size") <= 1).groupBy("_source_no").agg(F.max_by("_per_word", "size").alias("_per_word"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3, seed: int = 7) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (words) to each document's id and source.
 
@@ -77,12 +92,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
         .withColumn("_missing", F.col("_missing") - F.col("_again") * F.coalesce("_fitting", F.lit(0))).drop("_fitting", "_again")
     rows = cut_lineage(rows)
     fits = F.col("size").between(1, F.col("_missing")) & (F.col("_certain") < max_copies)
-    room = fitting("_missing")
     # random odds over inclusion odds; a certain document ranks first
-    chance = F.least(F.col("_missing") / F.col("_fitting"), F.lit(1 - 1e-9))
+    chance = F.least(F.col("_per_word") * F.col("size"), F.lit(1 - 1e-9))
     u = (F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     ranked = running(
-        rows.where(fits).join(room, "_source_no")
+        rows.where(fits).join(_chance_per_word(rows.where(fits)), "_source_no", "left")
         .select("_row", "_source_no", "size", "_missing",
                 (u / (1 - u) / (chance / (1 - chance))).alias("_rank")),
         ["_source_no"], ["_source_no", "_rank", "_row"], [Running("_words", "sum", F.col("size"))])

@@ -267,6 +267,14 @@ def test_source_mix(docs, texts):
         assert target[s] == pytest.approx(want[s]) and abs(taken[s] - want[s]) < 0.05 * sum(sizes.values()) / len(names), s
 
 
+def test_longer_documents_are_drawn_more_often(spark):
+    # two sources of equal size: the first one gives two thirds of its words
+    rows = spark.range(4000).selectExpr("id AS doc_id", "IF(id < 2000, 'a', 'b') AS source", "repeat('w ', IF(id % 2 = 0, 1, 9)) AS text")
+    drawn = {r["size"]: r["share"] for r in source_mix.mix_sources(rows).where("source = 'a'").groupBy("size").agg(F.avg("copies").alias("share")).collect()}
+    per_word = 2 / 3 * 10_000 / (1000 * 1 + 1000 * 81)
+    assert drawn[9] == pytest.approx(9 * per_word, abs=0.05) and drawn[1] == pytest.approx(per_word, abs=0.04)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
