@@ -38,8 +38,8 @@ def shard_randomly(df: DataFrame, id_cols, seed: int, n: int = 2) -> DataFrame:
 
 
 def compact_shards(df: DataFrame, n: int = 1) -> DataFrame:
-    """Gather neighbouring partitions into ``n`` without a shuffle (for small final outputs)."""
-    return df.coalesce(n).withColumn("shard", F.spark_partition_id().cast("int"))
+    """Gather finished rows into ``n`` partitions (for small final outputs); the work before stays parallel."""
+    return df.repartition(n).withColumn("shard", F.spark_partition_id().cast("int"))
 
 
 def replicate_to_shards(df: DataFrame, n: int = 2) -> DataFrame:

@@ -5,13 +5,20 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kestrel.operators import cdc
+from kestrel.operators import cdc, sharding
 from kestrel.plans import changes, dictionary, events, lineage, text_files, warehouse
 
 
+def test_compacting_leaves_earlier_work_parallel(spark):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    rows = sharding.compact_shards(spark.range(0, 40, 1, 4).withColumn("task", task("id"))).collect()
+    assert len(rows) == 40 and {r["shard"] for r in rows} == {0} and len({r["task"] for r in rows}) == 4
+
+
 def test_shard_layouts(spark, sf_dir):
     by_key = text_files.shard_by_key(spark, sf_dir)
     assert by_key.groupBy(F.expr("x div 2")).agg(F.countDistinct("shard").alias("k")).filter("k > 1").count() == 0
