@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.llm import (cover_tree, decision_lists, disclosure, near_duplicates, piece_lattice, repeated_text, source_mix,
-                         token_files, token_trees, toxicity)
+from kestrel.llm import (contour_whitening, cover_tree, decision_lists, disclosure, line_quality, near_duplicates, piece_lattice, repeated_text,
+                         source_mix, token_files, token_trees, toxicity)
 from kestrel.session import work_dir
 from kestrel.sources.tables import load
 
@@ -72,3 +72,13 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings whose cosine is 0.95 or more."""
     return cover_tree.near_vectors(load(spark, data_dir, "embeddings"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings on their eight leading principal components."""
+    return contour_whitening.whiten(load(spark, data_dir, "embeddings"))
+
+
+def score_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality, line by line, with a model fitted to the labels."""
+    return line_quality.score_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
