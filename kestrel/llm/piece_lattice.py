@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.storage import stored
@@ -194,6 +194,20 @@ def word_units(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)), F.lit(_UNIT.pattern), F.lit(0))
 
 
+def frequent_words(docs: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` words of up to 64 characters: all that occur at least so many times, twice or more.
+
+    The least count comes from a table of how many words have each count, so no
+    task has to sort the words.
+    """
+    counted = stored(docs.where("text != ''").select(F.explode(word_units(F.col("text"))).alias("word")).groupBy("word").count()
+                     .where((F.length("word") <= 64) & (F.col("count") > 1)), "word-counts")
+    tail = F.sum("words").over(Window.orderBy(F.desc("least")))
+    least = counted.groupBy(F.least("count", F.lit(100_000)).alias("least")).agg(F.count("word").alias("words")) \
+        .select("least", tail.alias("kept")).where(F.col("kept") <= most).agg(F.min("least")).first()[0]
+    return counted.where(F.col("count") >= F.lit(least)).select("word").repartition("word")
+
+
 def encode_documents(docs: DataFrame, model_path: str, dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:
     """``doc_id``, ``pieces`` (ids) and ``decoded`` (the text from those ids) for every row.
 
@@ -202,9 +216,7 @@ def encode_documents(docs: DataFrame, model_path: str, dictionary_words: int = D
     """
     spark = docs.sparkSession
     model = load_model(model_path)
-    frequent = docs.where("text != ''").select(F.explode(word_units(F.col("text"))).alias("word")).groupBy("word").count() \
-        .where((F.length("word") <= 64) & (F.col("count") > 1)).orderBy(F.desc("count"), "word").limit(dictionary_words).select("word")
-    frequent = stored(frequent, "frequent-words")
+    frequent = frequent_words(docs, dictionary_words)
     blank = WordEncoder(model, {})
     known = {r["word"]: blank.ids(r["symbols"]) for r in segment(frequent, model).toLocalIterator()}
     shared, key = spark.sparkContext.broadcast((model, known)), uuid.uuid4().hex
