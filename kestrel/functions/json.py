@@ -21,21 +21,28 @@ def _col(c) -> Column:
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+#: key of the element that closes a parsed text
+MARKER = "__end_of_text__"
+_CLOSING = f',{{"{MARKER}":1}}]'
+
+
 def parse_fields(text, fields) -> Column:
     """Parse text that should be one JSON object, keeping the named ``fields`` as VARIANT values.
 
     The parser stops at the end of a value and ignores what follows. The text
     is therefore parsed as the first of two array elements, so that blank
-    text, a second object or anything behind the object shows. See ``is_object``.
+    text, a second object or anything behind the object shows. The second
+    element carries a marker, without which the text closed the array itself.
+    See ``is_object``.
     """
-    schema = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in fields) + ">>"
-    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), schema, STRICT)
+    schema = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in [*fields, MARKER]) + ">>"
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit(_CLOSING)), schema, STRICT)
 
 
 def is_object(parsed) -> Column:
     """Whether the text behind ``parse_fields`` was exactly one JSON object."""
     p = _col(parsed)
-    return F.coalesce((F.size(p) == 2) & F.get(p, 0).isNotNull(), F.lit(False))
+    return F.coalesce((F.size(p) == 2) & F.get(p, 0).isNotNull() & F.get(p, 1)[MARKER].isNotNull(), F.lit(False))
 
 
 def kind(value) -> Column:
@@ -57,8 +64,8 @@ def as_integral(value) -> Column:
 
 def sole_value(text) -> Column:
     """Parse text that holds one JSON value, and nothing else, into a VARIANT; other text gives null."""
-    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")))
-    alone = F.variant_get(both, "$[1]", "variant").isNotNull() & F.variant_get(both, "$[2]", "variant").isNull()
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(_CLOSING)))
+    alone = F.variant_get(both, f"$[1].{MARKER}", "variant").isNotNull() & F.variant_get(both, "$[2]", "variant").isNull()
     return F.when(alone, F.variant_get(both, "$[0]", "variant"))
 
 

@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import STRICT
+from kestrel.functions.json import MARKER, STRICT
 from kestrel.operators.ordering import ordinal
 
 
@@ -18,8 +18,8 @@ def _col(c) -> Column:
 def expand_json_array(text) -> Column:
     """JSON array text to ``array<string>``: strings unquoted, JSON null as null, other
     elements as JSON text; text that is not a JSON array (or is blank) gives null."""
-    both = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",[]]")), "array<array<string>>", STRICT)
-    return F.when(F.size(both) == 2, F.get(both, 0))
+    both = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f',["{MARKER}"]]')), "array<array<string>>", STRICT)
+    return F.when((F.size(both) == 2) & (F.get(F.get(both, 1), 0) == MARKER), F.get(both, 0))
 
 
 def fingerprint(c) -> Column:

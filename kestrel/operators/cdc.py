@@ -64,11 +64,14 @@ def parse_changes(messages: DataFrame, sep: str = SEP) -> DataFrame:
             .select(*LINE_KEY, "op", "id", "valuess", "timess", "n_fields"))
 
 
+def rejected_lines(split: DataFrame) -> DataFrame:
+    """The malformed lines of ``split_change_lines`` with their position and raw fields."""
+    return split.filter(~F.col("is_valid")).select(*LINE_KEY, "op", "n_fields", F.col("_id").alias("id_text"), F.col("_v").alias("valuess_text"), "timess")
+
+
 def change_quarantine(messages: DataFrame, sep: str = SEP) -> DataFrame:
     """Malformed ``I``/``U``/``D`` lines with their position and raw fields."""
-    return (split_change_lines(messages, sep).filter(~F.col("is_valid"))
-            .select(*LINE_KEY, "op", "n_fields", F.col("_id").alias("id_text"),
-                    F.col("_v").alias("valuess_text"), "timess"))
+    return rejected_lines(split_change_lines(messages, sep))
 
 
 def operations(table: DataFrame, lines: DataFrame) -> DataFrame:
@@ -151,6 +154,20 @@ def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.filter("present").select(*TABLE_COLUMNS))
 
 
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns one state of the table into another: ``op, id, valuess, timess``, one row per id that differs.
+
+    ``I`` and ``U`` carry the whole row at the end, ``D`` only the id. Applied
+    in any order they give ``after``.
+    """
+    sides = before.select("id", F.lit(0).alias("_side"), F.struct("valuess", "timess").alias("_row")).unionByName(
+        after.select("id", F.lit(1).alias("_side"), F.struct("valuess", "timess").alias("_row")))
+    both = sides.groupBy("id").agg(F.max(F.when(F.col("_side") == 0, F.col("_row"))).alias("_old"),
+                                   F.max(F.when(F.col("_side") == 1, F.col("_row"))).alias("_new"))
+    op = F.when(F.col("_old").isNull(), "I").when(F.col("_new").isNull(), "D").otherwise("U")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(op.alias("op"), "id", "_new.valuess", "_new.timess")
+
+
 def apply_upsert(table: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply an ordered log with upsert rules: the last supplied value of each field
     since the id's last delete wins; an id whose last operation is a delete is gone."""

@@ -64,13 +64,15 @@ def order_buckets(df: DataFrame, order_cols, num_buckets: int | None = None) ->
     return cut_lineage(df.repartitionByRange(n, *_cols(order_cols)).withColumn(BUCKET, F.spark_partition_id()))
 
 
-def _window_agg(kind: str, expr: Column) -> Column:
+def window_agg(kind: str, expr: Column | None) -> Column:
+    """The aggregate that a ``Running`` of this kind computes."""
     if kind == "count":
         return F.count(F.lit(1))
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](expr)
 
 
-def _combine(kind: str, before: Column, inside: Column) -> Column:
+def combine(kind: str, before: Column, inside: Column) -> Column:
+    """The aggregate over two stretches of rows from those over each."""
     if kind in ("count", "sum"):
         return F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
     if kind == "max":
@@ -87,16 +89,16 @@ def running(df: DataFrame, keys: Sequence[str], order_cols,
     w_in = Window.partitionBy(*part).orderBy(*_cols(order_cols))
     for s in specs:
         frame = w_in.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
-        b = b.withColumn(f"_in_{s.name}", _window_agg(s.kind, s.expr).over(frame))
-    totals = b.groupBy(*part).agg(*[_window_agg(s.kind, s.expr).alias(f"_tot_{s.name}") for s in specs])
+        b = b.withColumn(f"_in_{s.name}", window_agg(s.kind, s.expr).over(frame))
+    totals = b.groupBy(*part).agg(*[window_agg(s.kind, s.expr).alias(f"_tot_{s.name}") for s in specs])
     w_before = (Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)) \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*part, *[
-        _window_agg("sum" if s.kind == "count" else s.kind, F.col(f"_tot_{s.name}"))
+        window_agg("sum" if s.kind == "count" else s.kind, F.col(f"_tot_{s.name}"))
         .over(w_before).alias(f"_pre_{s.name}") for s in specs])
     out = b.join(prefix, part, "left")
     for s in specs:
-        out = out.withColumn(s.name, _combine(s.kind, F.col(f"_pre_{s.name}"), F.col(f"_in_{s.name}")))
+        out = out.withColumn(s.name, combine(s.kind, F.col(f"_pre_{s.name}"), F.col(f"_in_{s.name}")))
     return out.drop(BUCKET, *[f"_in_{s.name}" for s in specs], *[f"_pre_{s.name}" for s in specs])
 
 

@@ -219,6 +219,9 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'flows', source, target, edge_type FROM ce)
 """
 
+LINEAGE_GRAPH_SQL = "SELECT kind, name AS src, NULL::VARCHAR AS dst, NULL::VARCHAR AS edge_type FROM (" + LINEAGE_NODES_SQL + \
+    ") UNION ALL SELECT * FROM (" + LINEAGE_GRAPH_EDGES_SQL + ")"
+
 TABLE_DOWNSTREAM_IMPACT_SQL = "WITH d AS (" + DOWNSTREAM_IMPACT_SQL + """)
 SELECT array_to_string(string_split("column", '.')[1:2], '.') AS "table",
        array_to_string(string_split(reached, '.')[1:2], '.') AS reached_table, min(hops) AS hops

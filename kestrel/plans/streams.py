@@ -13,6 +13,7 @@ from kestrel.sources.tables import load, table_glob
 from kestrel.streaming.event_windows import WindowCountJob
 from kestrel.streaming.keyed_table import KeyedTableJob
 from kestrel.streaming.lineage_graph import LineageGraphJob
+from kestrel.streaming.mirror import MirrorJob
 from kestrel.streaming.topic import deliver, file_topic
 
 
@@ -49,6 +50,13 @@ def change_log_to_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.current()
 
 
+def mirror_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change events of all source tables into copies of them; returns the present rows."""
+    job = MirrorJob(spark, table_glob(data_dir, "event_messages"), work_dir(spark, "mirror"))
+    job.run_available()
+    return job.rows()
+
+
 def lineage_log_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lineage log into a deduplicated graph; returns its edge table."""
     job = LineageGraphJob(spark, table_glob(data_dir, "lineage_log"), work_dir(spark, "lineage_graph"))
@@ -61,3 +69,17 @@ def lineage_log_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_TOPIC_RECORDS_SQL = 'SELECT DISTINCT partition, "offset", arrival_ts, value FROM event_messages'
 
 CHANGE_TOPIC_RECORDS_SQL = 'SELECT DISTINCT partition, "offset", arrival_ts, value FROM change_messages'
+
+MIRRORED_ROWS_SQL = r"""
+WITH m AS (SELECT DISTINCT partition, "offset", arrival_ts, trim(value, e' \t\r\n') AS v FROM event_messages),
+j AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j FROM m),
+e AS (SELECT arrival_ts, partition, "offset", j ->> '$.database' AS database, j ->> '$.table' AS table_name, j ->> '$.type' AS type,
+             TRY_CAST(j ->> '$.data.id' AS BIGINT) AS id,
+             CASE WHEN json_type(j, '$.data.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(j ->> '$.data.amount' AS DOUBLE) END AS amount,
+             CASE WHEN json_type(j, '$.data.note') = 'VARCHAR' THEN j ->> '$.data.note' END AS note
+      FROM j WHERE json_type(j, '$.database') = 'VARCHAR' AND json_type(j, '$.table') = 'VARCHAR' AND json_type(j, '$.type') = 'VARCHAR'
+        AND json_type(j, '$.data') = 'OBJECT' AND json_type(j, '$.data.id') IN ('BIGINT', 'UBIGINT')),
+n AS (SELECT *, row_number() OVER (PARTITION BY database, table_name, id ORDER BY arrival_ts DESC, partition DESC, "offset" DESC) AS k
+      FROM e WHERE type IN ('insert', 'update', 'delete') AND id IS NOT NULL)
+SELECT database, table_name, id, amount, note, arrival_ts AS changed_at FROM n WHERE k = 1 AND type <> 'delete'
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import work_dir
+
 
 def read_text(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """One row per line (column ``value``), as a batch or a stream of newly landed files."""
@@ -21,7 +23,10 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = " ",
     reader = spark.read.option("sep", sep).option("header", "false")
     if not bad_rows:
         return reader.schema(schema).option("mode", "FAILFAST").csv(path)
-    rows = reader.schema(f"{schema}, _line STRING").option("columnNameOfCorruptRecord", "_line").csv(path)
+    # Spark parses only the columns that a query asks for and would miss faults in the others, so all are parsed once and stored.
+    parsed = work_dir(spark, "delimited")
+    reader.schema(f"{schema}, _line STRING").option("columnNameOfCorruptRecord", "_line").csv(path).write.parquet(parsed)
+    rows = spark.read.parquet(parsed)
     rows.where("_line is not null").select(F.col("_line").alias("value"), F.struct(*rows.columns[:-1]).alias("parsed")) \
         .write.mode("append").json(bad_rows)
     return rows.where("_line is null").drop("_line")

@@ -27,10 +27,10 @@ def table_glob(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parque[t]")
 
 
-def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet folder, or return None if the path doesn't exist; any other fault is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None

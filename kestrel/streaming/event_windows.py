@@ -57,8 +57,8 @@ def window_counts(messages: DataFrame, size: str = "10 seconds", delay: str = "1
                          .alias("window_start"), "window_end", "n")
 
 
-def session_ordinals(messages: DataFrame, gap: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
-    """Append-mode gap sessions per database; a session of n events emits ordinals 2 .. n+1.
+def session_counts(messages: DataFrame, gap: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
+    """Append-mode gap sessions per database: ``database, session_start, session_end, n``.
 
     A session is emitted once the event-time watermark (``delay`` behind the
     greatest event time) passes its end (last event plus ``gap``). Redelivered
@@ -71,8 +71,13 @@ def session_ordinals(messages: DataFrame, gap: str = "10 seconds", delay: str =
         .filter(F.col("partition") != MARKER_PARTITION)
     found = once.groupBy("database", F.session_window("event_time", gap).alias("s")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    return found.select("database", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                        F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("n") + 1)).alias("ordinal"))
+    return found.select("database", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n")
+
+
+def session_ordinals(messages: DataFrame, gap: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
+    """``session_counts`` with one row per event: a session of n events emits the ordinals 2 .. n+1."""
+    return session_counts(messages, gap, delay).select(
+        "database", "session_start", "session_end", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("n") + 1)).alias("ordinal"))
 
 
 class MarkedStreamJob:
@@ -81,12 +86,14 @@ class MarkedStreamJob:
     ``source`` is a folder or glob of message files; ``state_dir`` holds the
     checkpoint, the control folder (for end-of-input markers) and the sink
     (``state_dir/out``). ``build`` turns the message stream into the output
-    stream, written in append mode.
+    stream, written in append mode. ``max_files`` bounds how many landed files
+    one batch takes, so that a backlog runs in several.
     """
 
     def __init__(self, spark: SparkSession, source: str, state_dir: str,
-                 build: Callable[[DataFrame], DataFrame]):
+                 build: Callable[[DataFrame], DataFrame], max_files: int | None = None):
         self.spark = spark
+        self.max_files = max_files
         self.source = source
         self.build = build
         self.checkpoint = os.path.join(state_dir, "checkpoint")
@@ -94,7 +101,7 @@ class MarkedStreamJob:
         self.sink = os.path.join(state_dir, "out")
 
     def _stream(self) -> DataFrame:
-        topic = file_topic(self.spark, self.source)
+        topic = file_topic(self.spark, self.source, max_files_per_trigger=self.max_files)
         control = file_topic(self.spark, self.control)
         return topic.unionByName(control)
 
@@ -145,8 +152,8 @@ class WindowCountJob(MarkedStreamJob):
     """``window_counts`` as a restartable job (see ``MarkedStreamJob``)."""
 
     def __init__(self, spark: SparkSession, source: str, state_dir: str,
-                 size: str = "10 seconds", delay: str = "10 seconds"):
-        super().__init__(spark, source, state_dir, lambda m: window_counts(m, size, delay))
+                 size: str = "10 seconds", delay: str = "10 seconds", max_files: int | None = None):
+        super().__init__(spark, source, state_dir, lambda m: window_counts(m, size, delay), max_files)
 
 
 class SessionJob(MarkedStreamJob):
@@ -155,3 +162,11 @@ class SessionJob(MarkedStreamJob):
     def __init__(self, spark: SparkSession, source: str, state_dir: str,
                  gap: str = "10 seconds", delay: str = "10 seconds"):
         super().__init__(spark, source, state_dir, lambda m: session_ordinals(m, gap, delay))
+
+
+class SessionCountJob(MarkedStreamJob):
+    """``session_counts`` as a restartable job (see ``MarkedStreamJob``)."""
+
+    def __init__(self, spark: SparkSession, source: str, state_dir: str,
+                 gap: str = "10 seconds", delay: str = "1 day", max_files: int | None = None):
+        super().__init__(spark, source, state_dir, lambda m: session_counts(m, gap, delay), max_files)

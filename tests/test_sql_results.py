@@ -77,6 +77,7 @@ CASES = [
     ("streams", "read_event_topic", "EVENT_TOPIC_RECORDS_SQL"),
     ("streams", "read_change_topic", "CHANGE_TOPIC_RECORDS_SQL"),
     ("streams", "change_log_to_keyed_table", "changes.STRICT_APPLIED_SQL"),
+    ("streams", "mirror_source_tables", "MIRRORED_ROWS_SQL"),
     ("streams", "lineage_log_to_graph", "lineage.LINEAGE_GRAPH_EDGES_SQL"),
 ]
 
