@@ -272,6 +272,24 @@ def changelog(table: DataFrame, lines: DataFrame) -> DataFrame:
     return numbered.select("seq", "kind", "id", "valuess", "timess")
 
 
+def history(table: DataFrame, lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every version of every row with the time it was valid: ``id, version, valuess, timess, valid_from, valid_to``.
+
+    ``arrivals`` (``partition, offset, arrival_ts``) dates the messages.
+    ``valid_from`` is null for rows of ``table``, ``valid_to`` for present
+    ones. The end of a version is its id's next effective change, found by
+    joining consecutive steps, so a long history isn't sorted in one task.
+    """
+    effective = replay_strict(table, lines).filter("effective")
+    dated = effective.join(arrivals.dropDuplicates(["partition", "offset"]).select("partition", "offset", "arrival_ts"), ["partition", "offset"], "left")
+    steps = cut_lineage(running(dated, ["id"], RANGE_ORDER, [Running("_step", "count"), Running("version", "sum", F.when(F.col("op") == "D", 0).otherwise(1))])
+                        .select("id", "op", "_step", "version", "new_valuess", "new_timess", "arrival_ts"))
+    ends = steps.select("id", (F.col("_step") - 1).alias("_step"), F.col("arrival_ts").alias("valid_to"))
+    return steps.where("op != 'D'").join(ends, ["id", "_step"], "left").select(
+        "id", F.col("version").cast("bigint"), F.col("new_valuess").alias("valuess"), F.col("new_timess").alias("timess"),
+        F.col("arrival_ts").alias("valid_from"), "valid_to")
+
+
 def ignored_changes(table: DataFrame, lines: DataFrame) -> DataFrame:
     """Log lines that changed nothing under strict rules, with the reason."""
     replay = replay_strict(table, lines).filter((F.col("_src") == 1) & ~F.col("effective"))

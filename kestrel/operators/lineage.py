@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.json import field_kind, is_object_text, sole_value, string_field
 from kestrel.functions.text import dotted_part
+from kestrel.operators.graphs import downstream_of
 from kestrel.operators.ordering import ordinal
 from kestrel.session import cut_lineage
 
@@ -156,6 +157,55 @@ def table_edges(col_edges: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("edge_type") == "PREDICATE", 1)).alias("predicate_pairs")))
 
 
+def _tables_named(ids: Column) -> Column:
+    """The tables of the record's vertices whose id is among ``ids``, each once."""
+    named = F.filter("vertices", lambda v: F.coalesce(F.array_contains(ids, v["id"]), F.lit(False)) & (F.size(F.split(v["vertexId"], r"\.", -1)) >= 3))
+    return F.array_distinct(F.transform(named, lambda v: table_of(v["vertexId"])))
+
+
+def table_uses(records: DataFrame) -> DataFrame:
+    """Every table that a query reads or writes: ``query_id, user_name, start_s, table_name, written``.
+
+    Any query reads the tables its edges start from; only a writing query
+    writes those they end in.
+    """
+    flat = lambda side: F.flatten(F.transform("edges", lambda e: F.coalesce(e[side], F.array().cast("array<int>"))))
+    queries = records.where(F.col("query_text").isNotNull() & F.col("query_id").isNotNull())
+    uses = queries.select("query_id", "user_name", "start_s", F.explode(F.array(
+        F.struct(F.lit(False).alias("written"), _tables_named(flat("sources")).alias("tables")),
+        F.struct(F.lit(True).alias("written"), F.when(F.col("writes"), _tables_named(flat("targets"))).alias("tables")))).alias("_u"))
+    return uses.select("query_id", "user_name", "start_s", F.explode("_u.tables").alias("table_name"), "_u.written")
+
+
+def table_usage(records: DataFrame) -> DataFrame:
+    """How many queries write and read each table, by how many users it is read, and when that last happened."""
+    written = F.col("written")
+    return table_uses(records).groupBy("table_name").agg(
+        F.count_distinct(F.when(written, F.col("query_id"))).alias("writes"), F.count_distinct(F.when(~written, F.col("query_id"))).alias("reads"),
+        F.count_distinct(F.when(~written, F.col("user_name"))).alias("readers"),
+        F.max(F.when(written, F.col("start_s"))).alias("last_write_s"), F.max(F.when(~written, F.col("start_s"))).alias("last_read_s"))
+
+
+def table_freshness(records: DataFrame) -> DataFrame:
+    """Whether each written table is older than one it is built from: ``table_name, last_write_s, newest_input_s, stale``.
+
+    ``newest_input_s`` is the latest load among the other tables that feed it
+    directly. A table is stale if that is later than its own, or if a table
+    that feeds it, directly or through others, is stale.
+    """
+    dated = graph_records(records).where(F.col("query_text").isNotNull() & F.col("start_s").isNotNull())
+    pairs = dated.select("start_s", F.explode("edges").alias("e"), "vertices").select(
+        "start_s", _tables_named(F.col("e.sources")).alias("_from"), F.explode(_tables_named(F.col("e.targets"))).alias("target"))
+    written = cut_lineage(pairs.groupBy("target").agg(F.max("start_s").alias("last_write_s")))
+    edges = cut_lineage(pairs.select(F.explode("_from").alias("source"), "target").where("source != target").distinct())
+    newest = edges.join(written.select(F.col("target").alias("source"), F.col("last_write_s").alias("_at")), "source") \
+        .groupBy("target").agg(F.max("_at").alias("newest_input_s"))
+    judged = cut_lineage(written.join(newest, "target", "left"))
+    stale = downstream_of(judged.where("newest_input_s > last_write_s").select(F.col("target").alias("node")), edges)
+    return judged.join(stale.select(F.col("node").alias("target"), F.lit(True).alias("_stale")), "target", "left").select(
+        F.col("target").alias("table_name"), "last_write_s", "newest_input_s", F.coalesce("_stale", F.lit(False)).alias("stale"))
+
+
 def column_sources(col_edges: DataFrame) -> DataFrame:
     """Per target column, the distinct source tables and columns projecting into it, sorted."""
     proj = col_edges.filter(F.col("edge_type") == "PROJECTION")

@@ -59,6 +59,19 @@ def replicate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.changelog(_table(spark, data_dir), _lines(spark, data_dir))
 
 
+def keyed_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every row with the time it was valid, for queries as of a point in time."""
+    return cdc.history(_table(spark, data_dir), _lines(spark, data_dir), load(spark, data_dir, "change_messages"))
+
+
+def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each id's net change since the snapshot, for replicas that still hold it, and read it back."""
+    snapshot = _table(spark, data_dir).select(*cdc.TABLE_COLUMNS)
+    path = work_dir(spark, "compacted-changes")
+    cdc.net_changes(snapshot, apply_changes_strict(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ignored_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid change lines that had no effect under strict rules, with the reason."""
     return cdc.ignored_changes(_table(spark, data_dir), _lines(spark, data_dir))
@@ -175,3 +188,9 @@ SELECT make_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600000000) AS window
        op, count(*) AS n
 FROM v GROUP BY 1, 2, 3
 """
+
+COMPACTED_CHANGES_SQL = "WITH a AS (" + STRICT_APPLIED_SQL + """)
+SELECT CASE WHEN b.id IS NULL THEN 'I' WHEN a.id IS NULL THEN 'D' ELSE 'U' END AS op, coalesce(a.id, b.id) AS id, a.valuess, a.timess
+FROM a FULL JOIN keyed_rows b ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR a.valuess IS DISTINCT FROM b.valuess OR a.timess IS DISTINCT FROM b.timess
+"""

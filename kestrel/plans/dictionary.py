@@ -3,14 +3,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import dictionary as dd
-from kestrel.session import cut_lineage
+from kestrel.session import cut_lineage, work_dir
 from kestrel.sources.tables import load
+from kestrel.streaming.buckets import BucketedTable
 
 # Schema under which the data tables are catalogued, and the tables whose data exists.
 DATA_SCHEMA = "ods"
@@ -65,14 +67,35 @@ def attach_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dd.attach_column_stats(list_catalog_columns(spark, data_dir), profile_columns(spark, data_dir))
 
 
-def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The profile (one small row per column) is written once, so each data table
-    # is scanned once even though both the column stats and the row counts use it.
-    stats = cut_lineage(profile_columns(spark, data_dir))
+@dataclass(frozen=True)
+class Scope:
+    """The schemas, and single tables as ``schema.table``, to document; everything by default."""
+
+    schemas: Sequence[str] = ()
+    tables: Sequence[str] = ()
+
+    def holds(self, schema_nm: str, table_nm: str) -> bool:
+        return not (self.schemas or self.tables) or schema_nm in self.schemas or f"{schema_nm}.{table_nm}" in self.tables
+
+    def filter(self, df: DataFrame) -> DataFrame:
+        """The rows whose ``schema_nm`` and ``table_nm`` are in scope."""
+        if not (self.schemas or self.tables):
+            return df
+        return df.where(F.col("schema_nm").isin(*self.schemas) | F.concat_ws(".", "schema_nm", "table_nm").isin(*self.tables))
+
+
+def _attached(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    cols = scope.filter(list_catalog_columns(spark, data_dir))
+    tables = {name: load(spark, data_dir, name) for name in DATA_TABLES if scope.holds(DATA_SCHEMA, name)}
+    if tables:
+        # The profile (one small row per column) is written once, so each data table
+        # is scanned once even though both the column stats and the row counts use it.
+        stats = cut_lineage(dd.profile_tables_data(tables, DATA_SCHEMA, exact=True))
+    else:
+        stats = spark.createDataFrame([], "schema_nm STRING, table_nm STRING, column_nm STRING, distinct_values BIGINT, nulls_number BIGINT, numrows BIGINT")
     counts = stats.select(*dd.TABLE_KEY, "numrows").distinct()
-    facts = dd.table_facts(load(spark, data_dir, "catalog_properties"), counts)
-    cols = dd.attach_column_stats(list_catalog_columns(spark, data_dir), stats)
-    return dd.attach_table_facts(cols, facts)
+    facts = dd.table_facts(scope.filter(load(spark, data_dir, "catalog_properties")), counts)
+    return dd.attach_table_facts(dd.attach_column_stats(cols, stats), facts)
 
 
 def attach_table_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +103,41 @@ def attach_table_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attached(spark, data_dir)
 
 
+def dictionary_table(spark: SparkSession, path: str, first_rows: DataFrame) -> BucketedTable:
+    """The stored dictionary below ``path``; a new one starts with ``first_rows``."""
+    schema = ", ".join(f"{c} {t}" for c, t in first_rows.select(*dd.DICTIONARY_FIELDS).dtypes)
+    table = BucketedTable(spark, path, schema, dd.KEY, buckets=4)
+    if table.is_new():
+        table.replace(first_rows.select(*dd.DICTIONARY_FIELDS).dropDuplicates(dd.KEY), 0)
+    return table
+
+
+def merge_into(table: BucketedTable, fresh: DataFrame) -> DataFrame:
+    """Upsert ``fresh`` rows into the stored dictionary and return what it then holds.
+
+    Readers see the old rows until all new ones are written. Two merges must
+    not run at once.
+    """
+    run = table.last_batch() + 1
+    return table.replace(dd.upsert(table.before(run), fresh), run)
+
+
+def refresh_dictionary(spark: SparkSession, data_dir: str, table: BucketedTable, as_of: str = AS_OF, scope: Scope = Scope()) -> DataFrame:
+    """Document what is in scope anew: profile its tables only, and merge the rows into the stored dictionary."""
+    return merge_into(table, dd.fresh_rows(_attached(spark, data_dir, scope), as_of))
+
+
 def build_data_dictionary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The whole crawl: profile, attach facts, stamp and upsert into the stored dictionary."""
-    fresh = dd.fresh_rows(_attached(spark, data_dir), as_of)
-    return dd.upsert(load(spark, data_dir, "dictionary_rows"), fresh)
+    table = dictionary_table(spark, work_dir(spark, "dictionary"), load(spark, data_dir, "dictionary_rows"))
+    return refresh_dictionary(spark, data_dir, table, as_of)
+
+
+def refresh_dictionary_scope(spark: SparkSession, data_dir: str, as_of: str = AS_OF, schemas: Sequence[str] = ("tmp",),
+                             tables: Sequence[str] = ("ods.event_messages", "ods.keyed_rows")) -> DataFrame:
+    """Refresh the rows of some schemas and tables; all others stay as they are."""
+    table = dictionary_table(spark, work_dir(spark, "dictionary"), load(spark, data_dir, "dictionary_rows"))
+    return refresh_dictionary(spark, data_dir, table, as_of, Scope(schemas, tables))
 
 
 def dictionary_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +234,9 @@ SELECT *, 'dictionary_only' AS side FROM (SELECT * FROM d EXCEPT SELECT * FROM c
 UNION ALL
 SELECT *, 'catalog_only' AS side FROM (SELECT * FROM c EXCEPT SELECT * FROM d)
 """
+
+SCOPED_REFRESH_SQL = "WITH b AS (" + BUILD_DICTIONARY_SQL + """),
+s AS (SELECT b.* FROM b SEMI JOIN catalog_columns c USING (schema_nm, table_nm, column_nm)
+      WHERE schema_nm = 'tmp' OR (schema_nm = 'ods' AND table_nm IN ('event_messages', 'keyed_rows')))
+SELECT * FROM s UNION ALL SELECT d.* FROM dictionary_rows d ANTI JOIN s USING (schema_nm, table_nm, column_nm)
+"""

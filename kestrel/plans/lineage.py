@@ -5,8 +5,10 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import lineage as lg
+from kestrel.operators.graphs import rebuild_levels
 from kestrel.session import cut_lineage
 from kestrel.sources.tables import load
 
@@ -95,6 +97,22 @@ def lineage_graph_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.graph_statements(lg.nodes(graph), lg.containment(graph), flows)
 
 
+def table_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which tables can be rebuilt, inputs first; tables that feed each other share a level."""
+    edges = table_lineage_edges(spark, data_dir).select(F.col("source_table").alias("source"), F.col("target_table").alias("target"))
+    return rebuild_levels(edges).select(F.col("node").alias("table_name"), "level", "cycle")
+
+
+def warehouse_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and when each table was last written and read, to find stale and unread ones."""
+    return lg.table_usage(lg.parse_records(load(spark, data_dir, "lineage_log")))
+
+
+def warehouse_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that are out of date because one they are built from was loaded after them."""
+    return lg.table_freshness(lg.parse_records(load(spark, data_dir, "lineage_log")))
+
+
 # --- expected results as SQL (DuckDB) ---------------------------------------
 
 # Parsed records: JSON objects, string queryText/queryId, typed vertex and edge arrays.
@@ -227,3 +245,12 @@ SELECT array_to_string(string_split("column", '.')[1:2], '.') AS "table",
        array_to_string(string_split(reached, '.')[1:2], '.') AS reached_table, min(hops) AS hops
 FROM d GROUP BY 1, 2
 """
+
+TABLE_USAGE_SQL = LINEAGE_SQL_PREFIX.replace("g AS (SELECT * FROM w WHERE writes AND", "g AS (SELECT * FROM w WHERE query_text IS NOT NULL AND query_id IS NOT NULL AND") + """
+, u AS (SELECT query_id, user_name, start_s, side = 'T' AS written, array_to_string(string_split(full_name, '.')[1:2], '.') AS table_name
+        FROM res JOIN g USING (log_offset) WHERE side = 'S' OR writes)
+SELECT table_name, count(DISTINCT query_id) FILTER (written) AS writes, count(DISTINCT query_id) FILTER (NOT written) AS reads,
+       count(DISTINCT user_name) FILTER (NOT written) AS readers, max(start_s) FILTER (written) AS last_write_s,
+       max(start_s) FILTER (NOT written) AS last_read_s
+FROM u GROUP BY table_name
+"""

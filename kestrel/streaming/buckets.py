@@ -50,6 +50,10 @@ class BucketedTable:
         """Whether no batch has been written yet."""
         return not self._done(LAST)
 
+    def last_batch(self) -> int:
+        """The number of the last batch that was written, -1 if there is none."""
+        return max(self._done(LAST), default=-1)
+
     def before(self, batch_id: int = LAST, touched: Sequence[int] | None = None) -> DataFrame:
         """The table, or the ``touched`` buckets of it, as left by the batches older than ``batch_id``."""
         wanted: Column = reduce(Column.__or__, [(F.col("batch") == v) & F.col("bucket").isin(b) for v, b in self._done(batch_id).items()], F.lit(False))

@@ -128,3 +128,19 @@ def test_strict_changes_merge_equals_full_application(spark, sf_dir):
     merged = cdc.merge_changes(table, cdc.strict_changes(table, lines))
     assert sorted(tuple(r) for r in merged.collect()) == sorted(
         tuple(r) for r in cdc.apply_strict(table, lines).collect())
+
+
+def test_history_follows_the_changelog(spark):
+    """Versions start and end where the changelog adds and takes back rows; made-up changes, some in one message."""
+    ops = "I1,10 U1,11 U1,11 D1 U1,5 I1,12 I2,20 D2 D2 I3,30 U4,41 D4 I4,42 U4,43".split()
+    lines = [(0, k // 2, k % 2, o[0], int(o[1:].split(",")[0]), int((o + ",0").split(",")[1]) if "," in o else None, None, 2 if "," in o else 1)
+             for k, o in enumerate(ops)]
+    table = spark.createDataFrame([(4, 40, "a"), (5, None, None)], TABLE_SCHEMA)
+    l_df = spark.createDataFrame(lines, LINE_SCHEMA)
+    arrivals = spark.range(20).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("arrival_ts"))
+    got = cdc.history(table, l_df, arrivals.unionByName(arrivals)).select(
+        "id", "version", "valuess", "timess", F.unix_seconds("valid_from").alias("a"), F.unix_seconds("valid_to").alias("b")).collect()
+    assert sorted((tuple(r) for r in got), key=lambda r: r[:2]) == [
+        (1, 1, 10, None, 0, 0), (1, 2, 11, None, 0, 1), (1, 3, 11, None, 1, 1), (1, 4, 12, None, 2, None), (2, 1, 20, None, 3, 3), (3, 1, 30, None, 4, None),
+        (4, 1, 40, "a", None, 5), (4, 2, 41, "a", 5, 5), (4, 3, 42, None, 6, 6), (4, 4, 43, None, 6, None), (5, 1, None, None, None, None)]
+    assert {(r["id"], r["valuess"], r["timess"]) for r in got if r["b"] is None} == {tuple(r) for r in cdc.apply_strict(table, l_df).collect()}

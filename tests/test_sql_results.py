@@ -49,6 +49,8 @@ CASES = [
     ("changes", "apply_changes_strict", "STRICT_APPLIED_SQL"),
     ("changes", "apply_changes_upsert", "UPSERT_APPLIED_SQL"),
     ("changes", "hourly_change_op_counts", "HOURLY_CHANGE_OPS_SQL"),
+    ("changes", "compact_change_log", "COMPACTED_CHANGES_SQL"),
+    ("lineage", "warehouse_table_usage", "TABLE_USAGE_SQL"),
     ("lineage", "lineage_records", "LINEAGE_RECORDS_SQL"),
     ("lineage", "lineage_vertices", "LINEAGE_VERTICES_SQL"),
     ("lineage", "lineage_edge_sets", "LINEAGE_EDGE_SETS_SQL"),
@@ -68,6 +70,7 @@ CASES = [
     ("dictionary", "attach_column_stats", "COLUMN_STATS_SQL"),
     ("dictionary", "attach_table_facts", "TABLE_FACTS_ATTACHED_SQL"),
     ("dictionary", "build_data_dictionary", "BUILD_DICTIONARY_SQL"),
+    ("dictionary", "refresh_dictionary_scope", "SCOPED_REFRESH_SQL"),
     ("dictionary", "dictionary_drift_report", "DRIFT_SQL"),
     ("warehouse", "latest_version_per_key", "LATEST_VERSIONS_SQL"),
     ("warehouse", "group_median", "GROUP_MEDIAN_SQL"),
