@@ -169,3 +169,14 @@ def drift(existing: DataFrame, catalog: DataFrame) -> DataFrame:
     both = d.join(c, KEY, "full")
     return (both.filter(F.col("_d").isNull() | F.col("_c").isNull())
             .select(*KEY, F.when(F.col("_d").isNotNull(), "dictionary_only").otherwise("catalog_only").alias("side")))
+
+
+def declared_keys(catalog: DataFrame) -> DataFrame:
+    """The key columns that the catalog declares for each table, in order of their names: ``schema_nm, table_nm, key``."""
+    return list_columns(catalog).where("isprimarykey").groupBy(*TABLE_KEY).agg(F.array_sort(F.collect_set("column_nm")).alias("key"))
+
+
+def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Key values without nulls that more than one row holds, as ``key_values`` (text), and their number of ``rows``."""
+    return df.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1") \
+        .select(F.array(*(F.col(k).cast("string") for k in key)).alias("key_values"), F.col("_rows").alias("rows"))

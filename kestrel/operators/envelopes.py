@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.json import as_integral, as_string, is_object, kind, parse_fields
 from kestrel.operators.events import MESSAGE_KEY
+from kestrel.session import cut_lineage
 
 ROW_KEY = ["database", "table_name", "id"]
 TYPES = ("insert", "update", "delete")
@@ -50,3 +51,32 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def rows_left(last: DataFrame) -> DataFrame:
     """The rows that remain after their last change: ``database, table_name, id, amount, note, changed_at``."""
     return last.where("type != 'delete'").select(*ROW_KEY, "amount", "note", F.col("arrival_ts").alias("changed_at"))
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """The fields right inside ``data``, by source table, name and JSON type.
+
+    ``events`` counts the events that carry the field with that type,
+    ``table_events`` all events of the table, so optional fields show.
+    """
+    parsed = messages.select(*MESSAGE_KEY, "arrival_ts", F.inline(F.array(F.struct(parse_fields("value", ["database", "table", "data"]).alias("_j")))))
+    event = F.get("_j", 0)
+    fields = F.try_variant_get(event["data"], "$", "map<string, variant>")
+    json_type = F.transform(F.map_entries(fields), lambda e: F.struct(e["key"].alias("field"), _json_type(e["value"]).alias("json_type")))
+    usable = is_object("_j") & kind(event["data"]).startswith("OBJECT")
+    events = parsed.select(*MESSAGE_KEY, "arrival_ts", as_string(event["database"]).alias("database"), as_string(event["table"]).alias("table_name"),
+                           F.when(usable, json_type).alias("fields")).dropDuplicates(MESSAGE_KEY) \
+        .where("database is not null and table_name is not null and fields is not null")
+    table = ["database", "table_name"]
+    # Field names repeat from event to event, so partial sums are small; the events are read once.
+    counted = cut_lineage(events.select(*table, "arrival_ts", F.explode(F.concat("fields", F.array(F.struct(
+        F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type"))))).alias("_f"))
+        .groupBy(*table, "_f.field", "_f.json_type").agg(F.count(F.lit(1)).alias("events"), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen")))
+    totals = counted.where("field is null").select(*table, F.col("events").alias("table_events"))
+    return counted.where("field is not null").join(totals, table).select(*table, "field", "json_type", "events", "table_events", "first_seen", "last_seen")
+
+
+def _json_type(value: Column) -> Column:
+    name = kind(value)
+    return F.when(name.rlike(_NUMBER), "number").when(name == "VOID", "null").when(name.startswith("OBJECT"), "object") \
+        .when(name.startswith("ARRAY"), "array").otherwise(F.coalesce(F.lower(name), F.lit("null")))

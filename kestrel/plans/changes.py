@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import cdc
 from kestrel.session import work_dir
-from kestrel.sources.tables import load
+from kestrel.sources.tables import load, set_aside
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,9 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "keyed_rows")
 
 
-def parse_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid typed change lines; malformed ones are listed by ``change_message_quarantine``."""
+def parse_change_messages(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Valid typed change lines; malformed ones are written to ``rejected``."""
+    set_aside(change_message_quarantine(spark, data_dir), rejected, "changes")
     return _lines(spark, data_dir)
 
 

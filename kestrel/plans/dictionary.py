@@ -4,9 +4,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import dictionary as dd
@@ -140,6 +141,32 @@ def refresh_dictionary_scope(spark: SparkSession, data_dir: str, as_of: str = AS
     return refresh_dictionary(spark, data_dir, table, as_of, Scope(schemas, tables))
 
 
+def check_declared_keys(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Check each declared key against its table's data; repeated key values are written to ``path``.
+
+    The last three counts are null where the data lacks a key column.
+    """
+    path, checked = path or work_dir(spark, "repeated-keys"), []
+    for row in dd.declared_keys(load(spark, data_dir, "catalog_columns")).where(F.col("schema_nm") == DATA_SCHEMA).collect():
+        if row["table_nm"] not in DATA_TABLES:
+            continue
+        df, key = load(spark, data_dir, row["table_nm"]), row["key"]
+        complete = set(key) <= set(df.columns)
+        missing = F.count_if(reduce(Column.__or__, [F.col(k).isNull() for k in key])) if complete else F.lit(None).cast("bigint")
+        sizes = df.agg(F.count(F.lit(1)).alias("numrows"), missing.alias("null_rows"))
+        repeated = F.lit(None).cast("bigint").alias("repeated_keys"), F.lit(None).cast("bigint").alias("surplus_rows")
+        if complete:
+            folder = f"{path}/table_nm={row['table_nm']}"
+            dd.repeated_keys(df, key).write.parquet(folder)
+            again = spark.read.schema("key_values ARRAY<STRING>, rows BIGINT").parquet(folder)
+            sizes = sizes.crossJoin(again.agg(F.count(F.lit(1)).alias("repeated_keys"), F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("surplus_rows")))
+            repeated = "repeated_keys", "surplus_rows"
+        checked.append(sizes.select(F.lit(DATA_SCHEMA).alias("schema_nm"), F.lit(row["table_nm"]).alias("table_nm"), F.lit(",".join(key)).alias("key_columns"),
+                                    "numrows", "null_rows", *repeated))
+    none = spark.createDataFrame([], "schema_nm STRING, table_nm STRING, key_columns STRING, numrows BIGINT, null_rows BIGINT, repeated_keys BIGINT, surplus_rows BIGINT")
+    return reduce(DataFrame.unionByName, checked) if checked else none
+
+
 def dictionary_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns documented but gone from the catalog, and catalog columns not yet documented."""
     return dd.drift(load(spark, data_dir, "dictionary_rows"), load(spark, data_dir, "catalog_columns"))

@@ -16,6 +16,8 @@ from kestrel.operators import count_windows as cw
 from kestrel.operators import events as ev
 from kestrel.operators import ordering
 from kestrel.operators import time_windows as tw
+from kestrel.operators.envelopes import payload_fields
+from kestrel.session import work_dir
 from kestrel.sources.tables import load
 
 SIZE = "10 seconds"
@@ -33,9 +35,16 @@ def parse_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.parse_events(_messages(spark, data_dir))
 
 
-def event_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message that cannot be used, with the reason."""
-    return ev.quarantine_events(_messages(spark, data_dir))
+def event_parse_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every distinct message that cannot be used, with the reason, and read the table back."""
+    path = path or work_dir(spark, "rejected-events")
+    ev.quarantine_events(_messages(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def source_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields, of which types, each source table's change events carry, and since when."""
+    return payload_fields(_messages(spark, data_dir))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,3 +312,16 @@ SELECT i // 10 AS window_no,
                   ORDER BY i) AS text
 FROM n GROUP BY i // 10 HAVING count(*) = 10
 """
+
+PAYLOAD_FIELDS_SQL = r"""
+WITH m AS (SELECT DISTINCT partition, "offset", arrival_ts, trim(value, e' \t\r\n') AS v FROM event_messages),
+j AS (SELECT arrival_ts, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j FROM m),
+e AS (SELECT *, j ->> '$.database' AS database, j ->> '$.table' AS table_name, count(*) OVER (PARTITION BY j ->> '$.database', j ->> '$.table') AS table_events
+      FROM j WHERE json_type(j, '$.database') = 'VARCHAR' AND json_type(j, '$.table') = 'VARCHAR' AND json_type(j, '$.data') = 'OBJECT'),
+f AS (SELECT *, unnest(json_keys(j, '$.data')) AS field FROM e),
+t AS (SELECT *, json_type(j, '$.data."' || field || '"') AS t FROM f)
+SELECT database, table_name, field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+            WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(*) AS events, table_events, min(arrival_ts) AS first_seen, max(arrival_ts) AS last_seen
+FROM t GROUP BY ALL
+"""

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import readings as rd
-from kestrel.sources.tables import load
+from kestrel.sources.tables import load, set_aside
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.parse_readings(load(spark, data_dir, "reading_lines"))
 
 
-def parse_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines as typed records; invalid ones go to ``reading_quarantine``."""
+def parse_reading_lines(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Valid lines as typed records; malformed ones are written to ``rejected``."""
+    set_aside(reading_line_quarantine(spark, data_dir), rejected, "readings")
     return _records(spark, data_dir)
 
 

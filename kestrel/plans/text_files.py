@@ -14,7 +14,8 @@ from kestrel.operators import sharding
 from kestrel.operators import words
 from kestrel.operators.aggregates import expand_json_array as expand_array
 from kestrel.operators.people import parse_people, people_quarantine
-from kestrel.sources.tables import load
+from kestrel.session import work_dir
+from kestrel.sources.tables import load, set_aside
 
 NUMBER_ID = ["path", "line_no", "pos"]
 
@@ -46,8 +47,9 @@ def running_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.running_word_count(_lines(spark, data_dir, ".log"), ",", "zhang")
 
 
-def csv_people_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headerless space-separated ``name sex`` rows of ``.csv`` files, valid ones only."""
+def csv_people_load(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Headerless space-separated ``name sex`` rows of ``.csv`` files; malformed lines are written to ``rejected``."""
+    set_aside(csv_people_quarantine(spark, data_dir), rejected, "people")
     return parse_people(_lines(spark, data_dir, ".csv")).filter("is_valid").drop("is_valid")
 
 
@@ -62,9 +64,12 @@ def shard_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_by_key(nums, F.expr("x div 2"), 2)
 
 
-def shard_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten shards; the number names its shard (``x mod 10``, non-negative)."""
-    return sharding.shard_by_id(numbers(_lines(spark, data_dir, ".num")), F.col("x"), 10)
+def shard_by_id(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Ten shards, written as a folder each; the number names its shard (``x mod 10``, non-negative)."""
+    path = path or work_dir(spark, "shards")
+    sharded = sharding.shard_by_id(numbers(_lines(spark, data_dir, ".num")), F.col("x"), 10)
+    sharding.write_shards(sharded, path)
+    return spark.read.schema(sharded.schema).parquet(path)
 
 
 def shard_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +82,12 @@ def shard_randomly(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     return sharding.shard_randomly(numbers(_lines(spark, data_dir, ".num")), NUMBER_ID, seed, 2)
 
 
-def compact_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All numbers gathered into one shard."""
-    return sharding.compact_shards(numbers(_lines(spark, data_dir, ".num")), 1)
+def compact_shards(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All numbers gathered into one shard, written as a single file."""
+    path = path or work_dir(spark, "compacted")
+    compacted = sharding.compact_shards(numbers(_lines(spark, data_dir, ".num")), 1)
+    sharding.write_single_file(compacted, path)
+    return spark.read.schema(compacted.schema).parquet(path)
 
 
 def replicate_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.session import work_dir
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``data_dir``."""
@@ -35,3 +37,8 @@ def read_if_there(spark: SparkSession, path: str, schema: str | None = None) ->
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def set_aside(rows: DataFrame, path: str | None, name: str) -> None:
+    """Write rows that a job can't use to ``path``, by default to a folder of their own below the checkpoint folder."""
+    rows.write.parquet(path or work_dir(rows.sparkSession, f"rejected-{name}"))

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     ("events", "parse_event_messages", "PARSED_EVENTS_SQL"),
     ("events", "event_parse_quarantine", "QUARANTINED_EVENTS_SQL"),
+    ("events", "source_payload_fields", "PAYLOAD_FIELDS_SQL"),
     ("events", "dedupe_redelivered_messages", "MESSAGE_COPIES_SQL"),
     ("events", "hourly_event_counts", "HOURLY_EVENT_COUNTS_SQL"),
     ("events", "event_time_tumbling_counts_all", "EVENT_TUMBLING_ALL_SQL"),
