@@ -43,7 +43,8 @@ def toxic_lexicon(sample: DataFrame, least_documents: int = 4, least_share: floa
     """Word beginnings whose documents are toxic far more often than not.
 
     A beginning counts once per document. It enters the lexicon if the lower
-    95 % bound of its toxic share is at least ``least_share``.
+    95 % bound of its toxic share is at least ``least_share``. The ``most_terms``
+    most frequent ones are kept, which bounds what every task has to hold.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, toxic = Counter(), Counter()
