@@ -244,6 +244,44 @@ def test_edited_counts(spark, docs, texts):
     assert got[max(range(len(texts)), key=lambda i: len(texts[i] or ""))]["n_chars_encoded"] < 5000
 
 
+def test_trees_equal_whole_encoding(monkeypatch):
+    """Small leaves and many edits at once, so that leaves end at every kind of character."""
+    import random
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
+        encode = token_trees._tokenizer(f.read()).encode_ordinary
+    count = lambda s: len(encode(s))
+    monkeypatch.setattr(token_trees, "LEAF", 8)
+    rng = random.Random(1)
+    some = lambda n: "".join(rng.choice(["a", "bc", " ", "  ", "\n", "\n\n", "'", "re", "s", "12", "!?", "é", "\u3000", "\t", "'ll", " word"]) for _ in range(rng.randint(0, n)))
+    for _ in range(2000):
+        text = some(60)
+        tree = token_trees.build_tree(text, count)
+        assert tree.total == count(text), text
+        for _ in range(3):
+            at = sorted(rng.randint(0, len(text)) for _ in range(2 * rng.randint(1, 4)))
+            edits, want = [(a, b, some(4)) for a, b in zip(at[::2], at[1::2], strict=True)], text
+            for a, b, new in reversed(edits):
+                want = want[:a] + new + want[b:]
+            tree, text, _ = token_trees.edit_tree(tree, text, edits, count)
+            assert (text, tree.total, sum(tree.sizes)) == (want, count(want), len(want)), edits
+
+
+def test_stored_trees_take_further_edits(spark):
+    long = "one two three. " * 40_000
+    docs = spark.createDataFrame([(1, long, "x"), (2, None, "y"), (3, "", None)], "doc_id bigint, text string, token_sums string")
+    path, edits = tokenizer_file("byte_bpe_50k.tiktoken"), "doc_id bigint, start int, end int, new string"
+    planted = token_trees.plant_trees(docs, path)
+    first = spark.createDataFrame([(1, i * 600, i * 600 + 3, "four") for i in range(900)] + [(3, 0, 0, "new text")], edits)
+    once = token_trees.edit_trees(token_trees.attach_edits(planted, first), path)
+    twice = by_id(token_trees.edit_trees(token_trees.attach_edits(once, spark.createDataFrame([(1, 0, 4, "five six"), (3, 3, 8, "")], edits)), path))
+    with open(path, "rb") as f:
+        encode = token_trees._tokenizer(f.read()).encode_ordinary
+    want = "five six" + "".join(("four" if i and i < 900 else "one" if i else "") + long[i * 600 + 3:i * 600 + 600] for i in range(1000))
+    assert twice[1]["text"] == want and twice[1]["n_tokens_edited"] == twice[1]["token_sums"][1] == len(encode(want))
+    assert twice[1]["n_chars_encoded"] < 2000
+    assert (twice[2]["text"], twice[2]["n_tokens_edited"]) == (None, 0) and (twice[3]["text"], twice[3]["n_tokens_edited"]) == ("new", 1)
+
+
 def test_source_mix(docs, texts):
     rows = source_mix.mix_sources(docs).collect()
     assert sorted(map(str, rows)) == sorted(map(str, source_mix.mix_sources(docs).collect()))
