@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -127,41 +128,47 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         "word", F.transform("_cuts", lambda c: F.col("word").substr(c["s"] + 1, c["e"] - c["s"])).alias("symbols"))
 
 
-class WordEncoder:
-    """Ids of words: from the shared dictionary, or by the same fold for words beyond it."""
+class WordEncoder(dict):
+    """Ids by word: those of the shared dictionary, and by the same fold those of words beyond it once they are asked for."""
 
     def __init__(self, model: PieceModel, known: dict[str, bytes]):
-        self._model, self._known, self._rare = model, known, {}
-        # the cost of each piece, and None for beginnings of pieces, past which no substring can be one
-        self._costs: dict[str, float | None] = {p[:k]: None for p in model.pieces for k in range(1, len(p))}
-        self._costs |= {p: -score for p, (_, score) in model.pieces.items()}
+        super().__init__(known)
+        self.model, self._rare = model, []
+        # pieces by character: each step leads to the pieces that go on with it, "" to the cost of the piece that ends
+        self._steps: dict = {}
+        for piece, (_, score) in model.pieces.items():
+            at = self._steps
+            for c in piece:
+                at = at.setdefault(c, {})
+            at[""] = -score
 
     def ids(self, symbols: list[str]) -> bytes:
         out: list[int] = []
         for s in symbols:
-            if s in self._model.pieces:
-                out.append(self._model.pieces[s][0])
-            elif self._model.byte_ids:
-                out += [self._model.byte_ids[b] for b in s.encode()]
+            if s in self.model.pieces:
+                out.append(self.model.pieces[s][0])
+            elif self.model.byte_ids:
+                out += [self.model.byte_ids[b] for b in s.encode()]
             else:
-                out.append(self._model.unknown)
+                out.append(self.model.unknown)
         return np.array(out, "<i4").tobytes()
 
     def _edges(self, word: str, least: int) -> list[tuple[float, int, int]]:
         """``(cost, start, end)`` of the substrings of at least ``least`` characters that are pieces."""
-        edges, costs, n = [], self._costs, len(word)
-        for i in range(n - least + 1):
-            for j in range(i + least, n + 1):
-                part = word[i:j]
-                if part not in costs:
+        edges = []
+        for i in range(len(word) - least + 1):
+            at = self._steps
+            for j, c in enumerate(word[i:], i + 1):
+                at = at.get(c)
+                if at is None:
                     break
-                if (cost := costs[part]) is not None:
-                    edges.append((cost, i, j))
+                if "" in at and j - i >= least:
+                    edges.append((at[""], i, j))
         return edges
 
     def _fold(self, word: str) -> list[str]:
-        n, edges = len(word), self._edges(word, 2 if self._model.merges else 1)
-        if self._model.merges:
+        n, edges = len(word), self._edges(word, 2 if self.model.merges else 1)
+        if self.model.merges:
             nexts = list(range(1, n + 1))
             for _, i, j in sorted(edges):
                 k = nexts[i]
@@ -177,21 +184,32 @@ class WordEncoder:
             n = best[n][1]
         return out[::-1]
 
-    def __call__(self, word: str) -> bytes:
-        found = self._known.get(word) or self._rare.get(word)
-        if found is None:
-            if len(self._rare) > 200_000:
-                self._rare.clear()
-            found = self._rare[word] = self.ids(self._fold(word))
+    def __missing__(self, word: str) -> bytes:
+        if len(self._rare) > 200_000:
+            for w in self._rare:
+                del self[w]
+            self._rare.clear()
+        self._rare.append(word)
+        found = self[word] = self.ids(self._fold(word))
         return found
 
 
 _encoders: dict[str, WordEncoder] = {}
 
 
-def word_units(text: Column) -> Column:
+def word_units(text: str) -> list[str]:
     """Cut a text into words with their leading spaces, which no piece crosses."""
-    return F.regexp_extract_all(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)), F.lit(_UNIT.pattern), F.lit(0))
+    return _UNIT.findall(SPACE + text.replace(" ", SPACE))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of up to 64 characters with their number in each batch of texts."""
+    for batch in batches:
+        seen: Counter[str] = Counter()
+        for text in batch["text"].to_pylist():
+            seen.update(word_units(text))
+        short = {w: n for w, n in seen.items() if len(w) <= 64}
+        yield pa.RecordBatch.from_arrays([pa.array(short.keys(), pa.string()), pa.array(short.values(), pa.int64())], names=["word", "n"])
 
 
 def frequent_words(docs: DataFrame, most: int) -> DataFrame:
@@ -200,8 +218,8 @@ def frequent_words(docs: DataFrame, most: int) -> DataFrame:
     The least count comes from a table of how many words have each count, so no
     task has to sort the words.
     """
-    counted = stored(docs.where("text != ''").select(F.explode(word_units(F.col("text"))).alias("word")).groupBy("word").count()
-                     .where((F.length("word") <= 64) & (F.col("count") > 1)), "word-counts")
+    counted = stored(docs.where("text != ''").select("text").mapInArrow(_count_words, "word string, n bigint")
+                     .groupBy("word").agg(F.sum("n").alias("count")).where("count > 1"), "word-counts")
     tail = F.sum("words").over(Window.orderBy(F.desc("least")))
     least = counted.groupBy(F.least("count", F.lit(100_000)).alias("least")).agg(F.count("word").alias("words")) \
         .select("least", tail.alias("kept")).where(F.col("kept") <= most).agg(F.min("least")).first()[0]
@@ -230,10 +248,10 @@ def encode_documents(docs: DataFrame, model_path: str, dictionary_words: int = D
         for batch in batches:
             texts = batch["text"].to_pylist()
             for first in range(0, len(texts), 500):
-                part = [np.frombuffer(b"".join(map(encoder, _UNIT.findall(SPACE + t.replace(" ", SPACE)))), "<i4") if t else np.zeros(0, np.int32)
+                part = [np.frombuffer(b"".join(map(encoder.__getitem__, word_units(t))), "<i4") if t else np.zeros(0, np.int32)
                         for t in texts[first:first + 500]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(part)), pa.array(part, pa.list_(pa.int32())), pa.array([decode(p, encoder._model) for p in part])],
+                    [batch["doc_id"].slice(first, len(part)), pa.array(part, pa.list_(pa.int32())), pa.array([decode(p, encoder.model) for p in part])],
                     names=["doc_id", "pieces", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(
