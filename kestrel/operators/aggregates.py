@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.json import MARKER, STRICT
-from kestrel.operators.ordering import ordinal
+from kestrel.operators.ordering import Running, running
 
 
 def _col(c) -> Column:
@@ -46,18 +46,19 @@ def group_sum(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFr
 def group_median(df: DataFrame, keys: Sequence[str], col: str, name: str = "median") -> DataFrame:
     """Exact median of the non-null values of ``col`` per key (mean of the middle two).
 
-    Rather than holding a group's values in memory, the values are ranked
-    within their key by a range-partitioned ordered scan (see ``ordering``),
-    and only the one or two middle ranks are kept.
+    Equal values are counted before the shuffle, so a value that fills most of
+    the table is one row. The distinct values are then scanned in order (see
+    ``ordering``) with the number of values up to each, and the one or two that
+    cover the middle ranks are kept. A key without values gives null; a null
+    key is a group of its own.
     """
-    keys = list(keys)
-    vals = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = ordinal(vals, [*keys, "_v"], keys, name="_rank")
-    counts = ranked.groupBy(*keys).agg(F.max("_rank").alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = (ranked.join(counts, keys)
-              .filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
-              .groupBy(*keys).agg(F.avg("_v").alias(name)))
-    every_key = df.select(*keys).distinct()
-    return every_key.join(middle, keys, "left")
+    # a struct of the key columns is never null itself, so null keys join like others
+    key = F.struct(*keys).alias("_key")
+    counted = df.select(key, F.col(col).cast("double").alias("_v")).groupBy("_key", "_v").agg(F.count("_v").alias("_count"))
+    # a null value has a count of 0, so it keeps its key and covers no rank
+    upto = running(counted, ["_key"], ["_key", "_v"], [Running("_upto", "sum", F.col("_count"))])
+    sizes = upto.groupBy("_key").agg(F.max("_upto").alias("_n"))
+    covers = lambda rank: (F.col("_upto") - F.col("_count") < rank) & (rank <= F.col("_upto"))
+    middle = lambda rank: F.max(F.when(covers(rank), F.col("_v")))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    return upto.join(sizes, "_key").groupBy("_key").agg(((middle(low) + middle(high)) / 2).alias(name)).select("_key.*", name)

@@ -146,6 +146,17 @@ def test_event_validation_reasons(spark):
                    6: "no_database"}
 
 
+def test_median_of_repeated_values(spark):
+    """One value fills most of the table; it is counted before the shuffle. Null keys are a group too."""
+    rows = spark.range(30_001).selectExpr("IF(id % 3 = 0, NULL, id % 3) AS k", "IF(id < 25000, 7.0D, id) AS v")
+    rows = rows.union(spark.range(40_000).selectExpr("9L", "CAST(id AS DOUBLE)"))
+    got = {r["k"]: r["median"] for r in ag.group_median(rows, ["k"], "v").collect()}
+    assert got == {None: 7.0, 1: 7.0, 2: 7.0, 9: 19_999.5}
+    nulls = spark.range(1001).selectExpr("CAST(NULL AS STRING) AS k", "id AS v")
+    assert [tuple(r) for r in ag.group_median(nulls, ["k"], "v").collect()] == [(None, 500.0)]
+    assert ag.group_median(nulls.limit(0), ["k"], "v").count() == 0
+
+
 def test_function_cases(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 4.0), ("a", 9.0), ("a", None), ("b", None),
                                 ("c", -5.0), ("c", -2.0)], "k string, v double")
