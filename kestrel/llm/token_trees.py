@@ -92,11 +92,17 @@ def _cuts(text: str, start: int) -> Iterator[int]:
 def build_tree(text: str, count) -> TokenTree:
     """The tree of a text; ``count`` gives the number of tokens of a string."""
     sizes, counts, at = [], [], 0
-    for cut in _cuts(text, 0):
-        if cut - at >= LEAF or cut == len(text):
-            sizes.append(cut - at)
-            counts.append(count(text[at:cut]))
-            at = cut
+    least = LEAF
+    for m in _PRE_TOKEN.finditer(text):
+        # the places of _cuts, looked at only where a leaf is full
+        if m.end() >= least and not m.group().isspace():
+            sizes.append(m.end() - at)
+            counts.append(count(text[at:m.end()]))
+            at = m.end()
+            least = at + LEAF
+    if at < len(text):
+        sizes.append(len(text) - at)
+        counts.append(count(text[at:]))
     return TokenTree.over(sizes, counts)
 
 
