@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from kestrel.operators import lineage
 from kestrel.operators.graphs import rebuild_levels
 from kestrel.operators.lineage import parse_records, table_freshness
 
@@ -54,3 +55,25 @@ def test_stale_tables_pass_it_on(spark):
     log = spark.createDataFrame(list(enumerate(records)), "log_offset bigint, record string")
     got = {r["table_name"]: tuple(r)[1:] for r in table_freshness(parse_records(log)).collect()}
     assert got == {"w.a": (5, None, False), "w.b": (3, 5, True), "w.c": (9, 3, True), "w.d": (4, None, False)}
+
+
+def through_hub(spark, n):
+    """``n`` columns that feed one, which feeds ``n`` others."""
+    return spark.createDataFrame([(f"raw.a.c{i}", "w.hub.x") for i in range(n)] + [("w.hub.x", f"w.b.c{i}") for i in range(n)], "source string, target string")
+
+
+@pytest.mark.parametrize("bits", [2, lineage.BLOCK_BITS])
+def test_search_keeps_no_row_per_pair(spark, monkeypatch, bits):
+    written, keep = [], lineage.cut_lineage
+
+    def counted(df):
+        kept = keep(df)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lineage, "BLOCK_BITS", bits)
+    monkeypatch.setattr(lineage, "cut_lineage", counted)
+    got = {(r["column"], r["reached"]): r["hops"] for r in lineage.downstream_impact(through_hub(spark, 40)).collect()}
+    sources, targets = [f"raw.a.c{i}" for i in range(40)], [f"w.b.c{i}" for i in range(40)]
+    assert got == {(s, "w.hub.x"): 1 for s in sources} | {("w.hub.x", t): 1 for t in targets} | {(s, t): 2 for s in sources for t in targets}
+    assert max(written) < 40 * 40 / 2
