@@ -123,22 +123,25 @@ def merge_into(table: BucketedTable, fresh: DataFrame) -> DataFrame:
     return table.replace(dd.upsert(table.before(run), fresh), run)
 
 
-def refresh_dictionary(spark: SparkSession, data_dir: str, table: BucketedTable, as_of: str = AS_OF, scope: Scope = Scope()) -> DataFrame:
-    """Document what is in scope anew: profile its tables only, and merge the rows into the stored dictionary."""
+def refresh_dictionary(spark: SparkSession, data_dir: str, table: BucketedTable | None = None, as_of: str = AS_OF, scope: Scope = Scope()) -> DataFrame:
+    """Document what is in scope anew: profile its tables only, and merge the rows into the stored dictionary.
+
+    Without ``table`` that is a new one, begun with the rows of ``dictionary_rows``.
+    """
+    if table is None:
+        table = dictionary_table(spark, work_dir(spark, "dictionary"), load(spark, data_dir, "dictionary_rows"))
     return merge_into(table, dd.fresh_rows(_attached(spark, data_dir, scope), as_of))
 
 
 def build_data_dictionary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The whole crawl: profile, attach facts, stamp and upsert into the stored dictionary."""
-    table = dictionary_table(spark, work_dir(spark, "dictionary"), load(spark, data_dir, "dictionary_rows"))
-    return refresh_dictionary(spark, data_dir, table, as_of)
+    return refresh_dictionary(spark, data_dir, as_of=as_of)
 
 
 def refresh_dictionary_scope(spark: SparkSession, data_dir: str, as_of: str = AS_OF, schemas: Sequence[str] = ("tmp",),
                              tables: Sequence[str] = ("ods.event_messages", "ods.keyed_rows")) -> DataFrame:
     """Refresh the rows of some schemas and tables; all others stay as they are."""
-    table = dictionary_table(spark, work_dir(spark, "dictionary"), load(spark, data_dir, "dictionary_rows"))
-    return refresh_dictionary(spark, data_dir, table, as_of, Scope(schemas, tables))
+    return refresh_dictionary(spark, data_dir, as_of=as_of, scope=Scope(schemas, tables))
 
 
 def check_declared_keys(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
