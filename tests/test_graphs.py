@@ -77,3 +77,20 @@ def test_search_keeps_no_row_per_pair(spark, monkeypatch, bits):
     sources, targets = [f"raw.a.c{i}" for i in range(40)], [f"w.b.c{i}" for i in range(40)]
     assert got == {(s, "w.hub.x"): 1 for s in sources} | {("w.hub.x", t): 1 for t in targets} | {(s, t): 2 for s in sources for t in targets}
     assert max(written) < 40 * 40 / 2
+
+
+def test_roots_and_tables_behind_a_hub(spark, monkeypatch):
+    written, keep = [], lineage.cut_lineage
+
+    def counted(df):
+        kept = keep(df)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lineage, "cut_lineage", counted)
+    edges = through_hub(spark, 40)
+    roots = lineage.upstream_roots(edges).groupBy("column").count().collect()
+    assert {r["column"]: r["count"] for r in roots} == dict.fromkeys(["w.hub.x", *(f"w.b.c{i}" for i in range(40))], 40)
+    tables = lineage.table_impact(lineage.downstream_impact(edges)).collect()
+    assert {tuple(r) for r in tables} == {("raw.a", "w.hub", 1), ("w.hub", "w.b", 1), ("raw.a", "w.b", 2)}
+    assert max(written) < 40 * 40 / 2
