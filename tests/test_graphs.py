@@ -94,3 +94,20 @@ def test_roots_and_tables_behind_a_hub(spark, monkeypatch):
     tables = lineage.table_impact(lineage.downstream_impact(edges)).collect()
     assert {tuple(r) for r in tables} == {("raw.a", "w.hub", 1), ("w.hub", "w.b", 1), ("raw.a", "w.b", 2)}
     assert max(written) < 40 * 40 / 2
+
+
+def test_starts_that_feed_one_column_share_a_row(spark, monkeypatch):
+    written, keep = [], lineage.cut_lineage
+
+    def counted(df):
+        kept = keep(df)
+        if "hops" in df.columns:
+            written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lineage, "BLOCK_BITS", 6)
+    monkeypatch.setattr(lineage, "cut_lineage", counted)
+    edges = [(f"raw.a.c{i:03d}", f"w.b.c{i % 8}") for i in range(512)]  # by name, each target's sources lie far apart
+    got = lineage.upstream_roots(spark.createDataFrame(edges, "source string, target string")).collect()
+    assert sorted(map(tuple, got)) == sorted((t, s, 1) for s, t in edges)
+    assert max(written) <= 16
