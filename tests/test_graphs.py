@@ -111,3 +111,23 @@ def test_starts_that_feed_one_column_share_a_row(spark, monkeypatch):
     got = lineage.upstream_roots(spark.createDataFrame(edges, "source string, target string")).collect()
     assert sorted(map(tuple, got)) == sorted((t, s, 1) for s, t in edges)
     assert max(written) <= 16
+
+
+def test_table_impact_searches_from_whole_tables(spark, tmp_path, monkeypatch):
+    from kestrel.plans import lineage as plans
+    searched, keep = [], lineage.table_impact
+
+    def counted(impact):
+        searched.append(impact.count())
+        return keep(impact)
+
+    monkeypatch.setattr(lineage, "table_impact", counted)
+    names = [f"raw.a.c{i}" for i in range(30)] + ["w.hub.x"] + [f"w.b.c{i}" for i in range(30)]
+    vertices = [{"id": i, "vertexType": "COLUMN", "vertexId": n} for i, n in enumerate(names)]
+    edges = [{"sources": list(range(30)), "targets": [30], "edgeType": "PROJECTION"},
+             {"sources": [30], "targets": list(range(31, 61)), "edgeType": "PROJECTION"}]
+    record = json.dumps({"queryText": "insert into w.b", "queryId": "q", "vertices": vertices, "edges": edges})
+    spark.createDataFrame([(1, record)], "log_offset bigint, record string").write.parquet(str(tmp_path / "lineage_log.parquet"))
+    got = {tuple(r) for r in plans.table_downstream_impact(spark, str(tmp_path)).collect()}
+    assert got == {("raw.a", "w.hub", 1), ("w.hub", "w.b", 1), ("raw.a", "w.b", 2)}
+    assert searched == [1 + 30 + 30]  # a row per table and column it reaches, not per pair of columns
